@@ -109,10 +109,11 @@ def parse_quantity(col: Column) -> Column:
 
 
 def parse_count(col: Column) -> Column:
-    """Document count as ``struct<num_docs int, error boolean>``.
+    """Document count as ``struct<num_docs int, error boolean, whole boolean>``.
 
     Unreadable or missing text counts as 0 documents; a whole number within
     the int range is that count; any other number (a fraction) is an error.
+    ``whole`` tells whether the text was such a whole number.
     """
     text = unicode_trim(col)
     readable = col.isNotNull() & text.rlike(NUMBER_RE)
@@ -124,7 +125,9 @@ def parse_count(col: Column) -> Column:
     )
     num_docs = F.when(~readable, F.lit(0)).when(whole, value.try_cast("int"))
     error = readable & ~whole
-    return F.struct(num_docs.alias("num_docs"), error.alias("error"))
+    return F.struct(
+        num_docs.alias("num_docs"), error.alias("error"), (readable & whole).alias("whole")
+    )
 
 
 def _month_map() -> Column:

@@ -54,21 +54,27 @@ def has_value(cells: Column) -> Column:
     return F.exists(cells, lambda c: c.isNotNull() & ~c.isin(PLACEHOLDER_TEXTS))
 
 
-def normalize_activity(col: Column) -> Column:
-    """Trim, then respell ``cq`` as ``CQ`` and ``revis``/``revisão``/``revisao``
+def activity_from_trimmed(text: Column) -> Column:
+    """Respell ``cq`` as ``CQ`` and ``revis`` (with an optional ``ão``/``ao``)
     as ``Revisão`` wherever they occur, in any case (accents included)."""
-    trimmed = unicode_trim(col)
-    cq = F.regexp_replace(trimmed, "(?iu)cq", "CQ")
+    cq = F.regexp_replace(text, "(?iu)cq", "CQ")
     return F.regexp_replace(cq, "(?iu)revis(ão|ao)?", "Revisão")
 
 
-def parse_day_first(col: Column) -> Column:
-    """Read a job date, day first; anything that is not a real date is null.
+def normalize_activity(col: Column) -> Column:
+    """Trim, then respell ``CQ`` and ``Revisão`` wherever they occur."""
+    return activity_from_trimmed(unicode_trim(col))
 
-    The text is trimmed and cut at its first inner white space, so a rendered
-    ``2024-03-05 00:00:00`` keeps its date part.
-    """
-    text = F.regexp_replace(unicode_trim(col), rf"(?sU){_WS}.*$", "")
+
+def date_text(col: Column) -> Column:
+    """The date part of a cell: trimmed and cut at its first inner white
+    space, so a rendered ``2024-03-05 00:00:00`` keeps ``2024-03-05``."""
+    return F.regexp_replace(unicode_trim(col), rf"(?sU){_WS}.*$", "")
+
+
+def date_from_text(text: Column) -> Column:
+    """Read a day-first date text with the first layout it matches; anything
+    that is not a real calendar date is null."""
     parsed = None
     for layout, pattern in DATE_LAYOUTS:
         value = F.try_to_date(text, pattern)
@@ -80,16 +86,24 @@ def parse_day_first(col: Column) -> Column:
     return parsed
 
 
-def parse_clock(col: Column) -> Column:
-    """Seconds since midnight of a start or end time; invalid text is null.
+def parse_day_first(col: Column) -> Column:
+    """Read a job date, day first; anything that is not a real date is null."""
+    return date_from_text(date_text(col))
 
-    Duration renderings lose their ``0 days`` prefix; ``1 days`` becomes an
-    hour of 24 and so fails the range check.  ``H:mm`` gets ``:00`` appended.
-    """
+
+def clock_text(col: Column) -> Column:
+    """A time cell repaired for parsing: duration renderings lose their
+    ``0 days`` prefix, ``1 days`` becomes an hour of 24 (and so fails), the
+    text is trimmed and ``H:mm`` gets ``:00`` appended."""
     text = F.replace(col, F.lit("0 days "), F.lit(""))
     text = F.replace(text, F.lit("1 days "), F.lit("24:00:00 "))
     text = unicode_trim(text)
-    text = F.when(text.rlike(_CLOCK_SHORT_RE), F.concat(text, F.lit(":00"))).otherwise(text)
+    return F.when(text.rlike(_CLOCK_SHORT_RE), F.concat(text, F.lit(":00"))).otherwise(text)
+
+
+def clock_from_text(text: Column) -> Column:
+    """Seconds since midnight of ``H:M:S`` (one or two digits each, hours
+    0-23, minutes and seconds 0-59); anything else is null."""
     parts = F.split(text, ":")
     h = F.get(parts, 0).try_cast("int")
     m = F.get(parts, 1).try_cast("int")
@@ -98,38 +112,48 @@ def parse_clock(col: Column) -> Column:
     return F.when(valid, h * 3600 + m * 60 + s)
 
 
-def parse_quantity(col: Column) -> Column:
-    """Standard pages as ``decimal(18,6)``, rounded half away from zero.
+def parse_clock(col: Column) -> Column:
+    """Seconds since midnight of a start or end time; invalid text is null."""
+    return clock_from_text(clock_text(col))
 
-    Only a plain decimal number is read; ``1,5``, ``1d`` or words are null, and
-    so is anything of absolute value 10^12 or more (it does not fit).
-    """
-    text = unicode_trim(col)
+
+def quantity_from_trimmed(text: Column) -> Column:
+    """A plain decimal number as ``decimal(18,6)``, rounded half away from
+    zero; ``1,5``, ``1d``, words and values of 10^12 or more are null."""
     return F.when(text.rlike(NUMBER_RE), text.try_cast(LAUDAS_TYPE))
 
 
-def parse_count(col: Column) -> Column:
+def parse_quantity(col: Column) -> Column:
+    """Standard pages as ``decimal(18,6)``; unreadable text is null."""
+    return quantity_from_trimmed(unicode_trim(col))
+
+
+def count_from_trimmed(text: Column) -> Column:
     """Document count as ``struct<num_docs int, error boolean, whole boolean>``.
 
     Unreadable or missing text counts as 0 documents; a whole number within
     the int range is that count; any other number (a fraction) is an error.
     ``whole`` tells whether the text was such a whole number.
     """
-    text = unicode_trim(col)
-    readable = col.isNotNull() & text.rlike(NUMBER_RE)
+    readable = text.isNotNull() & text.rlike(NUMBER_RE)
     value = text.try_cast("decimal(38,18)")
     whole = (
-        value.isNotNull()
+        readable
+        & value.isNotNull()
         & (value == F.floor(value))
         & value.between(F.lit(_INT_MIN), F.lit(_INT_MAX))
     )
     num_docs = F.when(~readable, F.lit(0)).when(whole, value.try_cast("int"))
-    error = readable & ~whole
     return F.struct(
-        num_docs.alias("num_docs"), error.alias("error"), (readable & whole).alias("whole")
+        num_docs.alias("num_docs"), (readable & ~whole).alias("error"), whole.alias("whole")
     )
 
 
+def parse_count(col: Column) -> Column:
+    """Document count and error flag of a cell (see :func:`count_from_trimmed`)."""
+    return count_from_trimmed(unicode_trim(col))
+
+
 def _month_map() -> Column:
     pairs = []
     for number, name in enumerate(MONTH_NAMES, start=1):

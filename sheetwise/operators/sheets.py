@@ -37,7 +37,7 @@ def sheet_rows_with_headers(
         workbooks.select("workbook_id", year_number("year_label").alias("ano_planilha")),
         "workbook_id",
     ).select(*SHEET_KEY, "ano_planilha", "sheet_name", "headers")
-    return sheet_rows.join(sheet_meta, SHEET_KEY).select(
+    return join_sheet_layout(sheet_rows, sheet_meta, sheets.count()).select(
         "workbook_id",
         "sheet_pos",
         "row_pos",
@@ -117,14 +117,34 @@ def field_cell(field: str) -> Column:
     return C.null_placeholder(F.try_element_at(F.col("cells"), F.col(f"pos_{field}")))
 
 
-def raw_field_cells(sheet_rows: DataFrame, layout: DataFrame) -> DataFrame:
+# Largest number of sheets whose layout rows (about 100 bytes each) are
+# broadcast to every task; beyond it the rows meet their sheets in a
+# sort-merge join, where adaptive execution splits oversized sheets.
+BROADCAST_SHEETS_MAX = 200_000
+
+
+def join_sheet_layout(sheet_rows: DataFrame, layout: DataFrame, sheets_bound: int) -> DataFrame:
+    """Join rows to their sheet's layout.
+
+    ``sheets_bound`` is an upper bound on the layout's row count (the number
+    of sheets read, a metadata count).  Below the limit the layout is
+    broadcast, so the rows are never shuffled; above it both sides shuffle on
+    the sheet key.  Either way the rows side is never the broadcast one,
+    whatever its compressed file size suggests.
+    """
+    if sheets_bound <= BROADCAST_SHEETS_MAX:
+        return sheet_rows.join(F.broadcast(layout), SHEET_KEY)
+    return sheet_rows.join(layout.hint("merge"), SHEET_KEY)
+
+
+def raw_field_cells(sheet_rows: DataFrame, layout: DataFrame, sheets_bound: int) -> DataFrame:
     """Rows of used sheets with the raw cell text feeding each field.
 
     ``layout`` holds one row per used sheet with its ``pos_<field>`` columns;
     its other columns (sheet name, month, upload year ...) are carried along.
     """
     carried = [c for c in layout.columns if c not in SHEET_KEY and not c.startswith("pos_")]
-    return sheet_rows.join(layout, SHEET_KEY).select(
+    return join_sheet_layout(sheet_rows, layout, sheets_bound).select(
         *ROW_KEY,
         *carried,
         *[field_cell(field).alias(field) for field in SHEET_FIELDS],
@@ -135,21 +155,33 @@ def typed_fields(raw: DataFrame) -> DataFrame:
     """Turn the raw field cells into the typed work-log values.
 
     Adds ``doc_error``: the document count is a number but not a whole one,
-    which quarantines the row.
+    which quarantines the row.  The trimmed texts are projected first so each
+    regular expression of the trim runs once per cell, not once per use.
     """
-    count = C.parse_count(F.col("num_docs"))
     passthrough = [c for c in raw.columns if c not in SHEET_FIELDS]
-    return raw.select(
+    verbatim = ["referencia", "enviado_por", "idioma", "arquivos_em", "tipo_documento"]
+    prepared = raw.select(
+        *passthrough,
+        *verbatim,
+        C.date_text(F.col("data")).alias("_data"),
+        C.unicode_trim(F.col("tipo_atividade")).alias("_atividade"),
+        C.unicode_trim(F.col("laudas")).alias("_laudas"),
+        C.clock_text(F.col("inicio")).alias("_inicio"),
+        C.clock_text(F.col("termino")).alias("_termino"),
+        C.unicode_trim(F.col("num_docs")).alias("_docs"),
+    )
+    count = C.count_from_trimmed(F.col("_docs"))
+    return prepared.select(
         *passthrough,
-        C.parse_day_first(F.col("data")).alias("data"),
+        C.date_from_text(F.col("_data")).alias("data"),
         F.col("referencia"),
-        C.normalize_activity(F.col("tipo_atividade")).alias("tipo_atividade"),
+        C.activity_from_trimmed(F.col("_atividade")).alias("tipo_atividade"),
         F.col("enviado_por"),
         F.col("idioma"),
         F.col("arquivos_em"),
-        C.parse_quantity(F.col("laudas")).alias("laudas"),
-        C.parse_clock(F.col("inicio")).alias("inicio"),
-        C.parse_clock(F.col("termino")).alias("termino"),
+        C.quantity_from_trimmed(F.col("_laudas")).alias("laudas"),
+        C.clock_from_text(F.col("_inicio")).alias("inicio"),
+        C.clock_from_text(F.col("_termino")).alias("termino"),
         count["num_docs"].alias("num_docs"),
         F.col("tipo_documento"),
         count["error"].alias("doc_error"),

@@ -76,7 +76,7 @@ def raw_cells(tables: SourceTables) -> DataFrame:
     """Raw field texts of every row of every used sheet (all uploads)."""
     status = S.sheet_status(tables.sheets, tables.sheet_rows)
     layout = S.used_sheet_layout(status)
-    return S.raw_field_cells(tables.sheet_rows, layout)
+    return S.raw_field_cells(tables.sheet_rows, layout, tables.sheets.count())
 
 
 def _value_counts(tables: SourceTables, field: str, name: str = "rows") -> DataFrame:

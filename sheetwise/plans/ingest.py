@@ -42,7 +42,7 @@ def standardized_rows(tables: SourceTables, uploads: DataFrame) -> DataFrame:
     layout = S.used_sheet_layout(status).join(
         uploads.select("workbook_id", "file_path", "owner", "ano_planilha"), "workbook_id"
     )
-    return S.typed_fields(S.raw_field_cells(tables.sheet_rows, layout))
+    return S.typed_fields(S.raw_field_cells(tables.sheet_rows, layout, tables.sheets.count()))
 
 
 def standardize_sheets(tables: SourceTables) -> DataFrame:

@@ -223,7 +223,7 @@ REPORTS = {
     "duration_per_document": f"""SELECT tipo_documento,
           {round2('sum(termino - inicio)', '60')} AS tempo_total_minutos,
           {round2('sum(termino - inicio)', '60 * sum(num_docs)')} AS tempo_medio_por_doc,
-          sum(num_docs) AS total_docs
+          CAST(sum(num_docs) AS BIGINT) AS total_docs
         FROM worklog WHERE {TIMED} GROUP BY tipo_documento
         ORDER BY tempo_medio_por_doc DESC NULLS FIRST""",
     "duration_by_language": f"""SELECT idioma,
@@ -234,7 +234,7 @@ REPORTS = {
     "duration_by_language_document": f"""SELECT idioma, tipo_documento,
           {round2('sum(termino - inicio)', '60')} AS tempo_total_minutos,
           {round2('sum(termino - inicio)', '60 * sum(num_docs)')} AS tempo_medio_por_doc,
-          sum(num_docs) AS total_docs, count(*) AS total_registros
+          CAST(sum(num_docs) AS BIGINT) AS total_docs, count(*) AS total_registros
         FROM worklog WHERE {TIMED} GROUP BY idioma, tipo_documento""",
     "pages_per_hour_by_language": f"""SELECT idioma, CAST(sum(laudas) AS DECIMAL(38,6)) AS total_laudas,
           {round2('sum(termino - inicio)', '60')} AS total_minutos,
@@ -242,7 +242,7 @@ REPORTS = {
             {round2('sum(laudas) * 1000000 * 3600', 'sum(termino - inicio) * 1000000')} END AS laudas_por_hora
         FROM worklog WHERE {TIMED} AND laudas IS NOT NULL GROUP BY idioma""",
     "pages_by_year_month": """SELECT ano_planilha, mes_num, count(*) AS jobs,
-          CAST(sum(laudas) AS DECIMAL(38,6)) AS total_laudas, sum(num_docs) AS total_docs
+          CAST(sum(laudas) AS DECIMAL(38,6)) AS total_laudas, CAST(sum(num_docs) AS BIGINT) AS total_docs
         FROM worklog GROUP BY ano_planilha, mes_num""",
     "owner_monthly_productivity": f"""SELECT wb.owner, w.ano_planilha, w.mes_num, count(*) AS jobs,
           CAST(sum(w.laudas) AS DECIMAL(38,6)) AS total_laudas,
@@ -250,7 +250,7 @@ REPORTS = {
         FROM worklog w JOIN workbooks wb USING (workbook_id)
         WHERE w.{REVIEWED} GROUP BY wb.owner, w.ano_planilha, w.mes_num""",
     "sender_volume_by_year": """SELECT ano_planilha, enviado_por, count(*) AS jobs,
-          CAST(sum(laudas) AS DECIMAL(38,6)) AS total_laudas, sum(num_docs) AS total_docs
+          CAST(sum(laudas) AS DECIMAL(38,6)) AS total_laudas, CAST(sum(num_docs) AS BIGINT) AS total_docs
         FROM worklog GROUP BY ano_planilha, enviado_por""",
     "top_senders": """SELECT enviado_por, count(*) AS total FROM worklog
         GROUP BY enviado_por ORDER BY total DESC, enviado_por ASC NULLS LAST LIMIT 10""",
@@ -344,7 +344,7 @@ RAW_QUERIES = {
     "export_duplicate_records": """SELECT line, count(*) AS occurrences, count(DISTINCT export_id) AS exports
         FROM export_lines WHERE line_no >= 1 GROUP BY line HAVING count(*) >= 2""",
     "uploads_per_day_stream": """SELECT CAST(uploaded_at AS DATE) AS day, count(*) AS uploads,
-          count(DISTINCT file_path) AS paths, sum(byte_size) AS bytes,
+          count(DISTINCT file_path) AS paths, CAST(sum(byte_size) AS BIGINT) AS bytes,
           count(*) FILTER (WHERE version > 1) AS new_versions
         FROM workbooks GROUP BY 1""",
 }
@@ -356,7 +356,7 @@ SHEET_QUERIES = {
     "sheet_month_numbers": f"""SELECT sheet_name, {_month('sheet_name')} AS mes_num, count(*) AS sheets
         FROM status WHERE status = 'used' GROUP BY sheet_name""",
     "sheet_layout_inventory": """SELECT headers, count(*) AS sheets, count(DISTINCT workbook_id) AS uploads,
-          sum(nrows) AS rows FROM status WHERE status = 'used' GROUP BY headers""",
+          CAST(sum(nrows) AS BIGINT) AS rows FROM status WHERE status = 'used' GROUP BY headers""",
     "normalize_activity_values": f"""SELECT tipo_atividade AS raw_value,
           {_activity('tipo_atividade')} AS tipo_atividade, count(*) AS rows FROM raw GROUP BY 1""",
     "parse_sheet_dates": f"""SELECT data AS raw_value, {_date('data')} AS data, count(*) AS rows

@@ -4,9 +4,9 @@ A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 partition.  Here the rows are range-partitioned on the order instead, sorted
 within each partition and tagged with ``monotonically_increasing_id`` (whose
 upper bits are the partition index and lower bits the position within it).
-The tagged rows are checkpointed to the shared checkpoint folder, so the
-partition layout is fixed even if executors are lost and stages rerun; one
-count per partition then gives each partition its offset.  Only the offsets
+The tagged rows are written once to the shared checkpoint folder, so the
+tags are fixed even if executors are lost and stages rerun; one count per
+partition then gives each partition its offset.  Only the offsets
 (one row per partition, a number we choose) are broadcast.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetwise.session import materialize
+
 _PART_BITS = 33
 _LOCAL_MASK = (1 << _PART_BITS) - 1
 
@@ -39,8 +41,8 @@ def number_rows(
         df.repartitionByRange(num_partitions, *_ordering(order))
         .sortWithinPartitions(*_ordering(order))
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, "numbered")
     part = F.shiftright(F.col("_seq"), _PART_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime coalescing and
 # skew-join splitting), exact text comparisons and a fixed session zone.
@@ -44,3 +46,18 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return directory.rstrip("/")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and scan it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (an eager checkpoint of an unpersisted plan computes it twice)
+    and stores it columnar, so later scans prune columns.  Every value,
+    including non-deterministic ones, is fixed from then on, even if
+    executors are lost and stages rerun.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

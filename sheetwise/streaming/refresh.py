@@ -10,7 +10,7 @@ uploads seen before it:
 * for the paths whose current upload changed, the affected year partitions
   of the stored table are rebuilt: their rows minus every row of the old and
   new uploads of those paths, plus the freshly standardised rows of the new
-  uploads.  The result is checkpointed to the shared folder and written with
+  uploads.  The result is materialized in the shared folder and written with
   dynamic partition overwrite, so untouched years are never rewritten.
 
 Every step is a pure function of the upload log before the batch and the
@@ -23,11 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from sheetwise.operators.manifest import current_uploads
 from sheetwise.plans.ingest import STANDARDIZED_COLUMNS, standardized_rows
 from sheetwise.schema import WORKBOOKS_SCHEMA, WORKLOG_SCHEMA
+from sheetwise.session import materialize
 from sheetwise.sources.tables import SourceTables
 
 STORED_COLUMNS = STANDARDIZED_COLUMNS
@@ -76,7 +78,8 @@ def _apply_batch(
         F.col("a.ano_planilha").alias("new_year"),
         F.col("b.workbook_id").alias("old_id"),
         F.col("b.ano_planilha").alias("old_year"),
-    ).checkpoint(eager=True)
+    )
+    changed = materialize(changed, "refresh_changes")
 
     if not changed.isEmpty():
         replaced_ids = changed.select(F.col("new_id").alias("workbook_id")).union(
@@ -107,7 +110,7 @@ def _apply_batch(
                 .join(replaced_ids, "workbook_id", "left_anti")
             )
             fresh = kept.unionByName(fresh)
-        rebuilt = fresh.checkpoint(eager=True)
+        rebuilt = materialize(fresh, "refresh_partitions")
         (
             rebuilt.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -154,7 +157,5 @@ def read_refreshed(spark: SparkSession, table_path: str) -> DataFrame:
     """The refreshed work log (all columns but ``id``)."""
     stored = _read_or_none(spark, table_path)
     if stored is None:
-        from pyspark.sql.types import StructType
-
         return spark.createDataFrame([], StructType(stored_schema())).select(*STORED_COLUMNS)
     return stored.select(*STORED_COLUMNS)

@@ -324,7 +324,7 @@ def overlap_counts_by_day(spark, folder):
 
 
 def work_sessions(spark, folder):
-    return intervals.work_sessions(_numbered_worklog(spark, folder))
+    return intervals.work_sessions(_worklog(spark, folder))
 
 
 # -- statistics -------------------------------------------------------------

@@ -1,9 +1,12 @@
 """Interval analytics on a day's jobs: overlaps and work sessions.
 
-Both are sweep-line computations over the jobs of one (workbook, day),
-ordered by time, using running sums and running maxima.  No pair of jobs is
-ever materialised: overlapping pairs are counted as, for each start, the
-number of jobs still open at that instant.
+Both are sweep-line computations over the jobs of one (workbook, day).  Job
+times are whole seconds of one day, so before any ordering the jobs are
+folded by a partial aggregate to one row per (workbook, day, instant): a day
+has at most 86,400 instants, whatever the number of jobs logged on it.  The
+sweep windows then run over those bounded tables, so a workbook-day holding a
+large share of all rows never lands whole in one task, and no pair of jobs is
+ever materialised.
 """
 
 from __future__ import annotations
@@ -27,60 +30,70 @@ def positive_jobs(worklog: DataFrame) -> DataFrame:
 
 def overlap_counts_by_day(worklog: DataFrame) -> DataFrame:
     """Per (workbook, day): positive jobs, overlapping pairs and the largest
-    number of jobs open at one instant.  Intervals are half-open, so a job
-    ending when another starts does not overlap it."""
+    number of jobs open at one instant.
+
+    Intervals are half-open, so at an instant the jobs ending there close
+    before the jobs starting there open.  With ``open`` the jobs still open
+    after the closings at instant t, the k-th of the s jobs starting at t
+    overlaps ``open + k - 1`` others, which sums to ``s*open + s(s-1)/2``.
+    """
     jobs = positive_jobs(worklog)
     events = jobs.select(
         *DAY_KEY,
         F.explode(
             F.array(
-                F.struct(F.col("termino").alias("t"), F.lit(-1).alias("delta")),
-                F.struct(F.col("inicio").alias("t"), F.lit(1).alias("delta")),
+                F.struct(F.col("inicio").alias("t"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                F.struct(F.col("termino").alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
             )
         ).alias("e"),
-    ).select(*DAY_KEY, "e.t", "e.delta")
-    # Ends sort before starts at the same instant (delta -1 before +1).
-    sweep = (
-        Window.partitionBy(*DAY_KEY)
-        .orderBy("t", "delta")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ).select(*DAY_KEY, "e.*")
+    instants = events.groupBy(*DAY_KEY, "t").agg(
+        F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
+    )
+    before = (
+        Window.partitionBy(*DAY_KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    swept = instants.withColumn(
+        "_open",
+        F.coalesce(F.sum(F.col("starts") - F.col("ends")).over(before), F.lit(0)) - F.col("ends"),
     )
-    open_after = events.withColumn("open", F.sum("delta").over(sweep))
-    starts = F.col("delta") == 1
-    return open_after.groupBy(*DAY_KEY).agg(
-        F.count_if(starts).alias("jobs"),
-        F.sum(F.when(starts, F.col("open") - 1).otherwise(0)).cast("long").alias("overlapping_pairs"),
-        F.max("open").cast("int").alias("max_concurrent"),
+    s = F.col("starts")
+    return swept.groupBy(*DAY_KEY).agg(
+        F.sum(s).cast("long").alias("jobs"),
+        F.sum(s * F.col("_open") + s * (s - 1) / 2).cast("long").alias("overlapping_pairs"),
+        F.max(F.when(s > 0, F.col("_open") + s)).cast("int").alias("max_concurrent"),
     )
 
 
 def work_sessions(worklog: DataFrame, break_seconds: int = SESSION_BREAK_SECONDS) -> DataFrame:
     """Sessions of each (workbook, day): jobs whose intervals, extended by the
     allowed break, connect.  A break of exactly ``break_seconds`` keeps one
-    session.  ``busy_seconds`` is the length of the union of the jobs."""
-    jobs = positive_jobs(worklog)
-    order = Window.partitionBy(*DAY_KEY).orderBy("inicio", "termino", "id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    swept = jobs.select(
-        *DAY_KEY,
-        "id",
-        "inicio",
-        "termino",
-        F.max("termino").over(before).alias("_prev_end"),
-    )
-    starts_session = F.col("_prev_end").isNull() | (
-        F.col("inicio") > F.col("_prev_end") + break_seconds
+    session.  ``busy_seconds`` is the length of the union of the jobs.
+
+    Jobs sharing a start are folded first: their union is the longest of
+    them, and together they join or open a session.
+    """
+    starts = positive_jobs(worklog).groupBy(*DAY_KEY, F.col("inicio").alias("t")).agg(
+        F.max("termino").alias("end"), F.count(F.lit(1)).alias("jobs")
     )
-    covered_from = F.greatest(F.col("inicio"), F.coalesce(F.col("_prev_end"), F.col("inicio")))
-    swept = swept.withColumn("_new", starts_session.cast("int")).withColumn(
-        "_busy", F.greatest(F.col("termino") - covered_from, F.lit(0))
+    order = Window.partitionBy(*DAY_KEY).orderBy("t")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    swept = starts.withColumn("_prev_end", F.max("end").over(before))
+    opens = F.col("_prev_end").isNull() | (F.col("t") > F.col("_prev_end") + break_seconds)
+    covered_from = F.greatest(F.col("t"), F.coalesce(F.col("_prev_end"), F.col("t")))
+    swept = swept.withColumn("_new", opens.cast("int")).withColumn(
+        "_busy", F.greatest(F.col("end") - covered_from, F.lit(0))
     )
     numbered = swept.withColumn(
         "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy(*DAY_KEY, "_session").agg(
-        F.min("inicio").alias("session_start"),
-        F.max("termino").alias("session_end"),
-        F.count(F.lit(1)).alias("jobs"),
-        F.sum("_busy").cast("long").alias("busy_seconds"),
-    ).drop("_session")
+    return (
+        numbered.groupBy(*DAY_KEY, "_session")
+        .agg(
+            F.min("t").alias("session_start"),
+            F.max("end").alias("session_end"),
+            F.sum("jobs").cast("long").alias("jobs"),
+            F.sum("_busy").cast("long").alias("busy_seconds"),
+        )
+        .drop("_session")
+    )

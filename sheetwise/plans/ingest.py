@@ -130,6 +130,10 @@ def rebuild_year(
     worklog = build_worklog(tables, manifest)
     earlier = worklog.where(F.col("ano_planilha") < year).count()
     year_rows = number_worklog(worklog.where(F.col("ano_planilha") == year), start=earlier)
+    if year_rows.isEmpty():
+        # Nothing to write: dynamic overwrite leaves an existing partition of
+        # the year as it is, and this job deletes no folder it did not create.
+        return year_rows
     _write(year_rows, table_path, dynamic=True)
     return read_worklog(spark, table_path).where(F.col("ano_planilha") == year)
 

@@ -153,7 +153,23 @@ typed AS (
   FROM raw JOIN cur u USING (workbook_id)),
 worklog AS (
   SELECT row_number() OVER (ORDER BY ano_planilha, file_path, sheet_pos, row_pos) AS id, *
-  FROM typed WHERE NOT doc_error)
+  FROM typed WHERE NOT doc_error),
+typed_all AS (
+  SELECT raw.workbook_id, raw.sheet_pos, raw.row_pos, u.ano_planilha,
+    {_date('raw.data')} AS data,
+    raw.referencia,
+    {_activity('raw.tipo_atividade')} AS tipo_atividade,
+    raw.enviado_por, raw.idioma, raw.arquivos_em,
+    {_pages('raw.laudas')} AS laudas,
+    {_clock('raw.inicio')} AS inicio,
+    {_clock('raw.termino')} AS termino,
+    CASE WHEN NOT {_count_readable('raw.num_docs')} THEN 0
+         WHEN {_count_whole('raw.num_docs')} THEN CAST({_count_value('raw.num_docs')} AS INTEGER) END AS num_docs,
+    {_count_readable('raw.num_docs')} AND NOT {_count_whole('raw.num_docs')} AS doc_error,
+    raw.tipo_documento,
+    raw.sheet_name AS mes_aba,
+    {_month('raw.sheet_name')} AS mes_num
+  FROM raw JOIN uploads u USING (workbook_id))
 """
 
 WORKLOG_COLUMNS_SQL = (
@@ -323,6 +339,49 @@ REPORTS = {
           UNION ALL SELECT *, 'unknown_activity' FROM worklog WHERE tipo_atividade NOT IN ('CQ', 'Revisão')
           UNION ALL SELECT *, 'date_outside_sheet_month' FROM worklog
             WHERE mes_num IS NOT NULL AND (year(data) <> ano_planilha OR month(data) <> mes_num))""",
+
+    "standardize_sheets": """SELECT workbook_id, sheet_pos, row_pos, ano_planilha, data, referencia,
+          tipo_atividade, enviado_por, idioma, arquivos_em, laudas, inicio, termino, num_docs,
+          tipo_documento, mes_aba, mes_num FROM typed_all WHERE NOT doc_error""",
+    "workbook_ingest_summary": """WITH per_sheet AS (
+          SELECT workbook_id, count(*) AS sheets,
+                 count(*) FILTER (WHERE status = 'note') AS note_sheets,
+                 count(*) FILTER (WHERE status = 'empty') AS empty_sheets,
+                 count(*) FILTER (WHERE status = 'used') AS used_sheets
+          FROM status GROUP BY workbook_id),
+        per_row AS (
+          SELECT workbook_id, count(*) FILTER (WHERE NOT doc_error) AS rows_out,
+                 count(*) FILTER (WHERE doc_error) AS quarantined
+          FROM typed_all GROUP BY workbook_id)
+        SELECT w.workbook_id, w.file_path, coalesce(s.sheets, 0) AS sheets,
+          coalesce(s.note_sheets, 0) AS note_sheets, coalesce(s.empty_sheets, 0) AS empty_sheets,
+          coalesce(s.used_sheets, 0) AS used_sheets, coalesce(r.rows_out, 0) AS rows_out,
+          coalesce(r.quarantined, 0) AS quarantined, s.sheets IS NULL AS missing
+        FROM workbooks w LEFT JOIN per_sheet s USING (workbook_id) LEFT JOIN per_row r USING (workbook_id)""",
+    "overlap_counts_by_day": """WITH j AS (SELECT id, workbook_id, data, inicio, termino FROM worklog
+          WHERE data IS NOT NULL AND inicio IS NOT NULL AND termino IS NOT NULL AND termino > inicio),
+        pairs AS (SELECT a.workbook_id, a.data, count(*) AS overlapping_pairs FROM j a JOIN j b
+          ON a.workbook_id = b.workbook_id AND a.data = b.data AND a.id < b.id
+          AND greatest(a.inicio, b.inicio) < least(a.termino, b.termino) GROUP BY 1, 2),
+        peaks AS (SELECT a.workbook_id, a.data, a.id, count(*) AS open_jobs FROM j a JOIN j b
+          ON a.workbook_id = b.workbook_id AND a.data = b.data
+          AND b.inicio <= a.inicio AND a.inicio < b.termino GROUP BY 1, 2, 3)
+        SELECT j.workbook_id, j.data, count(DISTINCT j.id) AS jobs,
+          coalesce(max(p.overlapping_pairs), 0) AS overlapping_pairs,
+          CAST(max(k.open_jobs) AS INTEGER) AS max_concurrent
+        FROM j LEFT JOIN pairs p USING (workbook_id, data) LEFT JOIN peaks k USING (workbook_id, data)
+        GROUP BY j.workbook_id, j.data""",
+    "work_sessions": """WITH j AS (SELECT id, workbook_id, data, inicio, termino FROM worklog
+          WHERE data IS NOT NULL AND inicio IS NOT NULL AND termino IS NOT NULL AND termino > inicio),
+        s AS (SELECT *, max(termino) OVER (PARTITION BY workbook_id, data ORDER BY inicio, termino, id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM j),
+        f AS (SELECT *, CASE WHEN prev_end IS NULL OR inicio > prev_end + 900 THEN 1 ELSE 0 END AS new_session,
+                greatest(termino - greatest(inicio, coalesce(prev_end, inicio)), 0) AS busy FROM s),
+        n AS (SELECT *, sum(new_session) OVER (PARTITION BY workbook_id, data ORDER BY inicio, termino, id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+        SELECT workbook_id, data, min(inicio) AS session_start, max(termino) AS session_end,
+          count(*) AS jobs, CAST(sum(busy) AS BIGINT) AS busy_seconds
+        FROM n GROUP BY workbook_id, data, session""",
 }
 
 # Queries over the raw tables that do not need the work log.
@@ -351,6 +410,27 @@ RAW_QUERIES = {
 
 # Queries over the sheet decisions.
 SHEET_QUERIES = {
+    "sheet_rows_with_headers": f"""SELECT r.workbook_id, r.sheet_pos, r.row_pos,
+          TRY_CAST(w.year_label AS INTEGER) AS ano_planilha, s.sheet_name, s.headers,
+          list_transform(list_resize(r.cells, greatest(len(r.cells), len(s.headers))),
+            lambda c: {_null_placeholder('c')}) AS cells
+        FROM sheet_rows r JOIN sheets s USING (workbook_id, sheet_pos) JOIN workbooks w USING (workbook_id)""",
+    "unmapped_headers": f"""SELECT header, count(*) AS sheets, CAST(sum(nrows) AS BIGINT) AS rows FROM (
+          SELECT workbook_id, sheet_pos, nrows, unnest(list_distinct(headers)) AS header
+          FROM status WHERE status = 'used')
+        WHERE header IS NOT NULL AND NOT list_contains({_sql_list([a for v in HEADER_ALIASES.values() for a in v])}, header)
+        GROUP BY header""",
+    "invalid_cells_report": f"""SELECT field, raw_value, count(*) AS rows FROM (
+          SELECT 'data' AS field, data AS raw_value FROM raw UNION ALL
+          SELECT 'inicio', inicio FROM raw UNION ALL SELECT 'termino', termino FROM raw UNION ALL
+          SELECT 'laudas', laudas FROM raw UNION ALL SELECT 'num_docs', num_docs FROM raw)
+        WHERE raw_value IS NOT NULL AND CASE field
+          WHEN 'data' THEN {_date('raw_value')} IS NULL
+          WHEN 'inicio' THEN {_clock('raw_value')} IS NULL
+          WHEN 'termino' THEN {_clock('raw_value')} IS NULL
+          WHEN 'laudas' THEN {_pages('raw_value')} IS NULL
+          ELSE NOT {_count_whole('raw_value')} END
+        GROUP BY field, raw_value""",
     "usable_sheets": "SELECT workbook_id, sheet_pos, sheet_name, status FROM status",
     "resolve_sheet_headers": "SELECT * EXCLUDE (sheet_name) FROM layout",
     "sheet_month_numbers": f"""SELECT sheet_name, {_month('sheet_name')} AS mes_num, count(*) AS sheets

@@ -18,7 +18,6 @@ from sheetwise.schema import LAUDAS_TYPE, MONTH_NAMES, PLACEHOLDER_TEXTS
 # (tab, no-break space, ideographic space ...) plus the ASCII separators
 # U+001C-U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
-_TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a bare fraction, optional exponent.  No thousands separators, no comma.
@@ -39,9 +38,18 @@ _CLOCK_RE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
+# The same set as characters, for trimming without a regular expression.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def unicode_trim(col: Column) -> Column:
-    """Strip Unicode white space at both ends (``F.trim`` strips spaces only)."""
-    return F.regexp_replace(col, _TRIM_RE, "")
+    """Strip Unicode white space at both ends (plain ``F.trim`` strips spaces
+    only); a character-set trim, cheaper than a regular expression."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def null_placeholder(col: Column) -> Column:

@@ -1,0 +1,210 @@
+"""Uploaded workbook files (``.xlsx``) to the ``sheets`` and ``sheet_rows`` tables.
+
+The files are scanned with Spark's ``binaryFile`` source and joined to the
+upload manifest; each file is then decoded inside an executor task
+(``mapInPandas``), so files are read in parallel and a file's bytes never
+reach the driver.  A workbook is a zip of XML parts; the decoder reads the
+sheet list (order, names, hidden state), the shared strings, the number
+formats that mark dates and times, and each sheet's cells, and renders cells
+as text the way the rest of the pipeline expects: dates as
+``2024-03-05 00:00:00``, times as ``14:05:00``, durations as
+``1 days 00:30:00``, numbers in shortest form, text as typed, errors as null.
+
+Row 1 of a sheet is its header row; rows missing between data rows are blank
+rows, and a row shorter than the widest row keeps its length (the standard
+steps pad it to the header width).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sheetwise.session import materialize
+from sheetwise.sources.tables import SourceTables
+
+DECODED_SCHEMA = T.StructType(
+    [
+        T.StructField("workbook_id", T.LongType()),
+        T.StructField("sheet_pos", T.IntegerType()),
+        T.StructField("sheet_name", T.StringType()),
+        T.StructField("hidden", T.BooleanType()),
+        T.StructField("row_pos", T.IntegerType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def _decoder():
+    """Build the per-partition decoder.  It is created inside this factory
+    so it ships to executors by value, with its imports local."""
+    columns = [f.name for f in DECODED_SCHEMA.fields]
+
+    def decode(batches):
+        import datetime as dt
+        import io
+        import re
+        import zipfile
+        import xml.etree.ElementTree as ET
+
+        main = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+        rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+        pkg_rel = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+        # Built-in number formats that show dates or times.
+        date_formats = set(range(14, 18)) | {22}
+        time_formats = set(range(18, 22)) | {45, 46, 47}
+
+        def text_of(node):
+            return "".join(t.text or "" for t in node.iter(main + "t"))
+
+        def column_index(ref):
+            letters = re.match(r"[A-Z]+", ref).group(0)
+            index = 0
+            for ch in letters:
+                index = index * 26 + ord(ch) - 64
+            return index - 1
+
+        def format_kinds(archive):
+            try:
+                root = ET.fromstring(archive.read("xl/styles.xml"))
+            except KeyError:
+                return []
+            custom = {}
+            numfmts = root.find(main + "numFmts")
+            if numfmts is not None:
+                for fmt in numfmts:
+                    # Quoted text, [colour]/[h] brackets and escapes carry no date parts.
+                    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", fmt.get("formatCode", "")).lower()
+                    fid = int(fmt.get("numFmtId"))
+                    if re.search(r"[yd]", code):
+                        custom[fid] = "date"
+                    elif re.search(r"[hs]", code) or "[h]" in fmt.get("formatCode", "").lower():
+                        custom[fid] = "time"
+                    elif "m" in code:
+                        custom[fid] = "date"
+            kinds = []
+            xfs = root.find(main + "cellXfs")
+            for xf in (xfs if xfs is not None else []):
+                fid = int(xf.get("numFmtId", "0"))
+                kinds.append(
+                    custom.get(fid)
+                    or ("date" if fid in date_formats else "time" if fid in time_formats else None)
+                )
+            return kinds
+
+        def render_number(raw, kind, epoch):
+            value = float(raw)
+            if kind == "date":
+                stamp = epoch + dt.timedelta(days=value)
+                return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+            if kind == "time":
+                total = round(value * 86400)
+                days, rest = divmod(total, 86400)
+                clock = f"{rest // 3600:02d}:{rest % 3600 // 60:02d}:{rest % 60:02d}"
+                return clock if 0 <= value < 1 else f"{days} days {clock}"
+            if re.fullmatch(r"-?[0-9]+", raw):
+                return str(int(raw))
+            return repr(value)
+
+        def decode_file(workbook_id, content):
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            book = ET.fromstring(archive.read("xl/workbook.xml"))
+            props = book.find(main + "workbookPr")
+            epoch = dt.datetime(1904, 1, 1) if props is not None and props.get("date1904") in ("1", "true") \
+                else dt.datetime(1899, 12, 30)
+            rels = ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+            targets = {r.get("Id"): r.get("Target") for r in rels.iter(pkg_rel + "Relationship")}
+            try:
+                strings = [text_of(si) for si in ET.fromstring(archive.read("xl/sharedStrings.xml"))]
+            except KeyError:
+                strings = []
+            kinds = format_kinds(archive)
+            for sheet_pos, sheet in enumerate(book.iter(main + "sheet"), start=1):
+                target = targets[sheet.get(rel_ns + "id")].lstrip("/")
+                part = target if target.startswith("xl/") else "xl/" + target
+                hidden = sheet.get("state") in ("hidden", "veryHidden")
+                rows = {}
+                for row in ET.fromstring(archive.read(part)).iter(main + "row"):
+                    cells = {}
+                    for c in row.iter(main + "c"):
+                        kind_attr = c.get("t")
+                        v = c.find(main + "v")
+                        if kind_attr == "inlineStr":
+                            value = text_of(c.find(main + "is"))
+                        elif v is None or kind_attr == "e":
+                            value = None
+                        elif kind_attr == "s":
+                            value = strings[int(v.text)]
+                        elif kind_attr == "str":
+                            value = v.text
+                        elif kind_attr == "b":
+                            value = "True" if v.text == "1" else "False"
+                        else:
+                            style = int(c.get("s", "0"))
+                            kind = kinds[style] if style < len(kinds) else None
+                            value = render_number(v.text, kind, epoch)
+                        cells[column_index(c.get("r"))] = value
+                    if any(x is not None for x in cells.values()):
+                        rows[int(row.get("r"))] = cells
+                width = max((max(c) + 1 for c in rows.values()), default=0)
+                header = rows.get(1, {})
+                yield workbook_id, sheet_pos, sheet.get("name"), hidden, 0, [header.get(i) for i in range(width)]
+                last = max(rows, default=1)
+                for number in range(2, last + 1):
+                    cells = rows.get(number, {})
+                    row_width = max(cells, default=-1) + 1
+                    yield workbook_id, sheet_pos, sheet.get("name"), hidden, number - 1, [
+                        cells.get(i) for i in range(row_width)
+                    ]
+
+        for batch in batches:
+            out = []
+            for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
+                out.extend(decode_file(int(workbook_id), bytes(content)))
+            yield pd.DataFrame(out, columns=columns)
+
+    return decode
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Decode ``(workbook_id, content)`` rows into one row per sheet row;
+    ``row_pos`` 0 carries the sheet's header row."""
+    return files.select("workbook_id", "content").mapInPandas(_decoder(), DECODED_SCHEMA)
+
+
+def read_workbook_files(spark: SparkSession, manifest: DataFrame, folder: str) -> SourceTables:
+    """Scan the uploaded ``.xlsx`` files below ``folder`` and return the
+    upload manifest with its ``sheets`` and ``sheet_rows`` tables.
+
+    ``manifest`` holds one row per upload with its ``file_path`` relative to
+    ``folder``; a listed file that is missing leaves its upload without
+    sheets.  The decoded rows are materialized once in the shared folder,
+    since both tables are cut from them.
+    """
+    base = _without_scheme(folder.rstrip("/"))
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    # binaryFile reports paths with a scheme (file:/..., hdfs://...); match
+    # uploads on the part below the folder.
+    normalized = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "")
+    relative = F.substring(normalized, len(base) + 2, 1 << 20)
+    scanned = files.select(relative.alias("_relative"), "content")
+    matched = manifest.select("workbook_id", F.col("file_path").alias("_relative")).join(scanned, "_relative")
+    decoded = materialize(decode_workbooks(matched), "decoded_workbooks")
+    sheets = decoded.where(F.col("row_pos") == 0).select(
+        "workbook_id", "sheet_pos", "sheet_name", "hidden", F.col("cells").alias("headers")
+    )
+    rows = decoded.where(F.col("row_pos") > 0).select("workbook_id", "sheet_pos", "row_pos", "cells")
+    return SourceTables(workbooks=manifest, sheets=sheets, sheet_rows=rows)
+
+
+def _without_scheme(path: str) -> str:
+    if ":" in path.split("/")[0]:
+        return path.split(":", 1)[1]
+    return path

@@ -1,0 +1,100 @@
+"""Decoding uploaded .xlsx files into sheets and sheet rows.
+
+The workbook below is written by the test with zipfile; its names and values
+are made up for the test.
+"""
+
+import datetime as dt
+import os
+import zipfile
+
+from sheetwise.plans import ingest, reports
+from sheetwise.schema import WORKBOOKS_SCHEMA
+from sheetwise.sources.workbook_files import read_workbook_files
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+STRINGS = ["Data", "CQ / REVISÃO", "Idioma", "Início", "Término", "Nº de Docs", "cq", "Inglês", "Notas", "x"]
+
+
+def _cell(ref, value, kind=None, style=None):
+    attrs = f' r="{ref}"' + (f' t="{kind}"' if kind else "") + (f' s="{style}"' if style is not None else "")
+    if kind == "inlineStr":
+        return f"<c{attrs}><is><t>{value}</t></is></c>"
+    return f"<c{attrs}><v>{value}</v></c>"
+
+
+def _sheet(rows):
+    body = "".join(f'<row r="{n}">{"".join(cells)}</row>' for n, cells in rows)
+    return f"<worksheet {NS}><sheetData>{body}</sheetData></worksheet>"
+
+
+def _write_xlsx(path):
+    sst = "".join(f"<si><t>{s}</t></si>" for s in STRINGS)
+    styles = (
+        f"<styleSheet {NS}><numFmts count=\"1\"><numFmt numFmtId=\"164\" formatCode=\"[h]:mm:ss\"/></numFmts>"
+        "<cellXfs count=\"4\"><xf numFmtId=\"0\"/><xf numFmtId=\"14\"/><xf numFmtId=\"21\"/>"
+        "<xf numFmtId=\"164\"/></cellXfs></styleSheet>"
+    )
+    book = (
+        f"<workbook {NS} {RNS}><sheets>"
+        '<sheet name="Janeiro" sheetId="1" r:id="rId1"/>'
+        '<sheet name="Observações" sheetId="2" state="hidden" r:id="rId2"/>'
+        "</sheets></workbook>"
+    )
+    rels = (
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+        '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>'
+    )
+    sheet1 = _sheet([
+        (1, [_cell("A1", 0, "s"), _cell("B1", 1, "s"), _cell("C1", 2, "s"), _cell("D1", 3, "s"),
+             _cell("E1", 4, "s"), _cell("F1", 5, "s")]),
+        (2, [_cell("A2", 45356, style=1), _cell("B2", 6, "s"), _cell("C2", 7, "s"),
+             _cell("D2", "0.375", style=2), _cell("E2", "1.0208333333333333", style=3), _cell("F2", "3")]),
+        (4, [_cell("A4", "05/03/2024", "inlineStr"), _cell("B4", "#N/A", "e"), _cell("F4", "2.5")]),
+        (6, []),
+    ])
+    sheet2 = _sheet([(1, [_cell("A1", 8, "s")]), (2, [_cell("A2", 9, "s")])])
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{sst}</sst>")
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/worksheets/sheet1.xml", sheet1)
+        z.writestr("xl/worksheets/sheet2.xml", sheet2)
+
+
+def test_decode_and_ingest(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    (folder / "ana").mkdir(parents=True)
+    _write_xlsx(str(folder / "ana" / "Controle 2024 - cópia.xlsx"))
+    when = dt.datetime(2024, 4, 1, 10, 0)
+    manifest = spark.createDataFrame(
+        [
+            (7, "ana/Controle 2024 - cópia.xlsx", "2024", "ana", 1, when, when, 1, "h"),
+            (8, "ana/missing.xlsx", "2024", "ana", 1, when, when, 1, "g"),
+        ],
+        WORKBOOKS_SCHEMA,
+    )
+    tables = read_workbook_files(spark, manifest, str(folder))
+    sheets = {(r.workbook_id, r.sheet_pos): (r.sheet_name, r.hidden, r.headers) for r in tables.sheets.collect()}
+    assert sheets == {
+        (7, 1): ("Janeiro", False, ["Data", "CQ / REVISÃO", "Idioma", "Início", "Término", "Nº de Docs"]),
+        (7, 2): ("Observações", True, ["Notas"]),
+    }
+    rows = sorted((r.sheet_pos, r.row_pos, tuple(r.cells)) for r in tables.sheet_rows.collect())
+    assert rows == [
+        (1, 1, ("2024-03-05 00:00:00", "cq", "Inglês", "09:00:00", "1 days 00:30:00", "3")),
+        (1, 2, ()),
+        (1, 3, ("05/03/2024", None, None, None, None, "2.5")),
+        (2, 1, ("x",)),
+    ]
+    worklog = ingest.build_worklog(tables)
+    assert reports.record_count(worklog).first().total == 2
+    first = worklog.where("row_pos = 1").first()
+    assert (first.data, first.tipo_atividade, first.inicio, first.termino, first.num_docs) == (
+        dt.date(2024, 3, 5), "CQ", 9 * 3600, None, 3
+    )
+    assert worklog.where("row_pos = 3").count() == 0

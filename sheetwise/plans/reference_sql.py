@@ -453,6 +453,74 @@ SHEET_QUERIES = {
 }
 
 
+# Earlier CSV exports parsed back into typed records (RE2 has no possessive
+# quantifiers; plain alternation is enough for a test oracle).
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+_V = {name: f"vals[{i}]" for i, name in enumerate([
+    "data", "referencia", "tipo_atividade", "enviado_por", "idioma", "arquivos_em", "laudas",
+    "inicio", "termino", "num_docs", "tipo_documento", "ano_planilha", "mes_aba", "mes_num"], start=1)}
+
+
+def _csv_clock(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"AND CAST(substring({x}, 1, 2) AS INTEGER) <= 23 AND CAST(substring({x}, 4, 2) AS INTEGER) <= 59 "
+        f"AND CAST(substring({x}, 7, 2) AS INTEGER) <= 59 THEN CAST(substring({x}, 1, 2) AS INTEGER) * 3600 "
+        f"+ CAST(substring({x}, 4, 2) AS INTEGER) * 60 + CAST(substring({x}, 7, 2) AS INTEGER) END"
+    )
+
+
+def _csv_int_ok(x: str) -> str:
+    return f"({x} IS NULL OR (regexp_full_match({x}, '-?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL))"
+
+
+_CSV_LIMITS = {"referencia": 50, "tipo_atividade": 20, "enviado_por": 50, "idioma": 30,
+               "arquivos_em": 50, "tipo_documento": 100, "mes_aba": 50}
+
+EXPORT_RECORDS_CTES = f"""WITH
+rec AS (SELECT DISTINCT * FROM export_lines WHERE line_no >= 1),
+fields AS (
+  SELECT export_id, line_no,
+         regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD})*') AS ok_form,
+         regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1) AS raw
+  FROM rec),
+vals AS (
+  SELECT export_id, line_no, ok_form, len(raw) AS n,
+         [CASE WHEN x = '' THEN NULL WHEN starts_with(x, '"')
+               THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END FOR x IN raw] AS vals
+  FROM fields),
+parsed AS (
+  SELECT export_id, line_no, ok_form, n,
+    TRY_CAST({_V['ano_planilha']} AS INTEGER) AS ano_planilha,
+    CAST(try_strptime({_V['data']}, '%d/%m/%Y') AS DATE) AS data,
+    {_V['referencia']} AS referencia, {_V['tipo_atividade']} AS tipo_atividade,
+    {_V['enviado_por']} AS enviado_por, {_V['idioma']} AS idioma, {_V['arquivos_em']} AS arquivos_em,
+    CASE WHEN regexp_full_match({_V['laudas']}, '-?[0-9]+([.][0-9]+)?')
+         THEN TRY_CAST({_V['laudas']} AS DECIMAL(18,6)) END AS laudas,
+    {_csv_clock(_V['inicio'])} AS inicio, {_csv_clock(_V['termino'])} AS termino,
+    TRY_CAST({_V['num_docs']} AS INTEGER) AS num_docs, {_V['tipo_documento']} AS tipo_documento,
+    {_V['mes_aba']} AS mes_aba, TRY_CAST({_V['mes_num']} AS INTEGER) AS mes_num,
+    ok_form AND n = 14
+      AND ({_V['data']} IS NULL OR (regexp_full_match({_V['data']}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+           AND try_strptime({_V['data']}, '%d/%m/%Y') IS NOT NULL))
+      AND ({_V['laudas']} IS NULL OR (regexp_full_match({_V['laudas']}, '-?[0-9]+([.][0-9]+)?')
+           AND TRY_CAST({_V['laudas']} AS DECIMAL(18,6)) IS NOT NULL))
+      AND ({_V['inicio']} IS NULL OR {_csv_clock(_V['inicio'])} IS NOT NULL)
+      AND ({_V['termino']} IS NULL OR {_csv_clock(_V['termino'])} IS NOT NULL)
+      AND {_csv_int_ok(_V['num_docs'])} AND {_csv_int_ok(_V['ano_planilha'])} AND {_csv_int_ok(_V['mes_num'])}
+      AND {" AND ".join(f"coalesce(length({_V[c]}) <= {n}, true)" for c, n in _CSV_LIMITS.items())} AS valid
+  FROM vals),
+loaded AS (
+  SELECT export_id, line_no, ano_planilha, data, referencia, tipo_atividade, enviado_por, idioma,
+         arquivos_em, laudas, inicio, termino, num_docs, tipo_documento, mes_aba, mes_num
+  FROM parsed WHERE valid)
+"""
+
+EXPORT_QUERIES = {
+    "load_export_csv": "SELECT * FROM loaded",
+}
+
+
 def _merge_with(ctes: str, sql: str) -> str:
     body = sql.lstrip()
     if body.upper().startswith("WITH "):
@@ -474,4 +542,16 @@ def oracle_queries() -> dict[str, str]:
     out = {name: worklog_query(sql) for name, sql in REPORTS.items()}
     out.update(RAW_QUERIES)
     out.update({name: sheet_query(sql) for name, sql in SHEET_QUERIES.items()})
+    out.update({name: EXPORT_RECORDS_CTES + sql for name, sql in EXPORT_QUERIES.items()})
+    out["reconcile_exports_with_worklog"] = worklog_query(
+        "WITH " + EXPORT_RECORDS_CTES.strip()[5:] + """,
+        w AS (SELECT ano_planilha, mes_num, count(*) AS worklog_rows FROM worklog GROUP BY ALL),
+        e AS (SELECT ano_planilha, mes_num, count(*) AS export_rows FROM loaded GROUP BY ALL)
+        SELECT coalesce(w.ano_planilha, e.ano_planilha) AS ano_planilha,
+               CASE WHEN w.ano_planilha IS NOT NULL THEN w.mes_num ELSE e.mes_num END AS mes_num,
+               coalesce(w.worklog_rows, 0) AS worklog_rows, coalesce(e.export_rows, 0) AS export_rows,
+               coalesce(w.worklog_rows, 0) - coalesce(e.export_rows, 0) AS difference
+        FROM w FULL OUTER JOIN e ON w.ano_planilha IS NOT DISTINCT FROM e.ano_planilha
+          AND w.mes_num IS NOT DISTINCT FROM e.mes_num"""
+    )
     return out

@@ -384,6 +384,35 @@ REPORTS = {
         FROM n GROUP BY workbook_id, data, session""",
 }
 
+
+def _csv_text(x: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_matches({x}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END, '')"
+    )
+
+
+def _csv_clock_text(x: str) -> str:
+    return f"coalesce(printf('%02d:%02d:%02d', {x} // 3600, {x} % 3600 // 60, {x} % 60), '')"
+
+
+_PAGES_TEXT = (
+    "coalesce(CASE WHEN ends_with(rtrim(CAST(laudas AS VARCHAR), '0'), '.') "
+    "THEN rtrim(CAST(laudas AS VARCHAR), '0') || '0' ELSE rtrim(CAST(laudas AS VARCHAR), '0') END, '')"
+)
+
+_RECORD_TEXT = " || ',' || ".join([
+    "coalesce(strftime(data, '%d/%m/%Y'), '')",
+    _csv_text("referencia"), _csv_text("tipo_atividade"), _csv_text("enviado_por"), _csv_text("idioma"),
+    _csv_text("arquivos_em"), _PAGES_TEXT, _csv_clock_text("inicio"), _csv_clock_text("termino"),
+    "coalesce(CAST(num_docs AS VARCHAR), '')", _csv_text("tipo_documento"),
+    "coalesce(CAST(ano_planilha AS VARCHAR), '')", _csv_text("mes_aba"), "coalesce(CAST(mes_num AS VARCHAR), '')",
+])
+
+REPORTS["save_worklog_table"] = f"SELECT {WORKLOG_COLUMNS_SQL} FROM worklog WHERE coalesce(length(referencia) <= 50, true) AND coalesce(length(tipo_atividade) <= 20, true) AND coalesce(length(enviado_por) <= 50, true) AND coalesce(length(idioma) <= 30, true) AND coalesce(length(arquivos_em) <= 50, true) AND coalesce(length(tipo_documento) <= 100, true) AND coalesce(length(mes_aba) <= 50, true)"
+REPORTS["export_worklog_csv"] = f"SELECT id, {_RECORD_TEXT} AS line FROM worklog"
+
+
 # Queries over the raw tables that do not need the work log.
 RAW_QUERIES = {
     "current_uploads": """SELECT file_path, workbook_id, version, uploaded_at, owner,

@@ -37,6 +37,9 @@ def number_rows(
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The range partitioner samples its input before the shuffle; sampling a
+    # materialized copy keeps the (expensive) plan of ``df`` from running twice.
+    df = materialize(df, "to_number")
     tagged = (
         df.repartitionByRange(num_partitions, *_ordering(order))
         .sortWithinPartitions(*_ordering(order))

@@ -1,8 +1,9 @@
 """Keep the stored work log current as workbook uploads stream in.
 
-Each micro-batch of upload records is appended to an upload log (one
-partition per batch id, overwritten on a rerun) and compared with the
-uploads seen before it:
+Each micro-batch of upload records is appended to an upload log (partitioned
+by a hash bucket of the path and by batch id, a batch's partitions
+overwritten on a rerun) and compared with the earlier uploads of the same
+paths, read from their buckets only:
 
 * the current upload of each path touched by the batch is recomputed with
   the manifest rule (highest version, then earliest arrival, then smallest
@@ -34,6 +35,14 @@ from sheetwise.sources.tables import SourceTables
 
 STORED_COLUMNS = STANDARDIZED_COLUMNS
 
+# The upload log is partitioned by a hash bucket of the file path, so a batch
+# reads only the log partitions of the paths it touches.
+PATH_BUCKETS = 64
+
+
+def _path_bucket():
+    return F.pmod(F.xxhash64("file_path"), F.lit(PATH_BUCKETS)).cast("int")
+
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -56,18 +65,23 @@ def _apply_batch(
     log_path: str,
 ) -> None:
     spark = batch.sparkSession
-    batch = batch.select(*WORKBOOKS_SCHEMA.fieldNames())
-    paths = batch.select("file_path").distinct()
+    batch = batch.select(*WORKBOOKS_SCHEMA.fieldNames()).withColumn("path_bucket", _path_bucket())
+    paths = batch.select("path_bucket", "file_path").distinct()
+    # At most PATH_BUCKETS small integers: the log partitions worth reading.
+    buckets = [r.path_bucket for r in paths.select("path_bucket").distinct().collect()]
 
     log = _read_or_none(spark, log_path)
     if log is not None:
-        seen = log.where(F.col("batch_id") < batch_id).select(*WORKBOOKS_SCHEMA.fieldNames())
-        seen = seen.join(paths, "file_path", "left_semi")
+        seen = log.where((F.col("batch_id") < batch_id) & F.col("path_bucket").isin(buckets))
+        seen = seen.join(paths, ["path_bucket", "file_path"], "left_semi").select(
+            *WORKBOOKS_SCHEMA.fieldNames()
+        )
     else:
         seen = spark.createDataFrame([], WORKBOOKS_SCHEMA)
 
+    uploads = batch.select(*WORKBOOKS_SCHEMA.fieldNames())
     before = current_uploads(seen)
-    after = current_uploads(seen.unionByName(batch))
+    after = current_uploads(seen.unionByName(uploads))
     changed = after.alias("a").join(before.alias("b"), "file_path", "left").where(
         F.col("b.workbook_id").isNull() | (F.col("a.workbook_id") != F.col("b.workbook_id"))
     )
@@ -93,7 +107,7 @@ def _apply_batch(
         )
         ids = manifest.select("workbook_id")
         tables = SourceTables(
-            workbooks=batch,
+            workbooks=uploads,
             sheets=sheets.join(ids, "workbook_id", "left_semi"),
             sheet_rows=sheet_rows.join(ids, "workbook_id", "left_semi"),
         )
@@ -122,7 +136,7 @@ def _apply_batch(
         batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("path_bucket", "batch_id")
         .parquet(log_path)
     )
 

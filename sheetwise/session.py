@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``; every executor must be able
-    to read it, so a machine-local folder is never chosen here.
+    to read it, so a machine-local folder is only chosen when the session
+    runs in local mode and has none.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
@@ -41,6 +43,11 @@ def work_dir(spark: SparkSession) -> str:
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
+    if not directory and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs on this machine, so a fresh local
+        # folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sheetwise-"))
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

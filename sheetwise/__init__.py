@@ -1,0 +1 @@
+"""sheetwise: Spark jobs for spreadsheet work logs of translation review."""

@@ -1,0 +1 @@
+"""Column expressions: cell parsing and exact decimal rounding."""

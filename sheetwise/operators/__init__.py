@@ -1,0 +1 @@
+"""Building blocks over DataFrames: upload manifest, sheet decisions, row numbering, intervals."""

@@ -95,10 +95,3 @@ def duplicate_uploads(workbooks: DataFrame) -> DataFrame:
             F.col("first.workbook_id").alias("first_workbook_id"),
         )
     )
-
-
-def uploads_with_year(workbooks: DataFrame) -> DataFrame:
-    """Every upload with its year as a number."""
-    return workbooks.select(
-        "workbook_id", "file_path", "owner", year_number("year_label").alias("ano_planilha")
-    )

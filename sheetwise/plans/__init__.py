@@ -1,0 +1 @@
+"""Jobs over the work log: ingestion, reports, productivity, audits, quality, statistics."""

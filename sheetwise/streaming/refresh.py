@@ -52,7 +52,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-def stored_schema():
+def _stored_schema():
     return [f for f in WORKLOG_SCHEMA.fields if f.name != "id"]
 
 
@@ -171,5 +171,5 @@ def read_refreshed(spark: SparkSession, table_path: str) -> DataFrame:
     """The refreshed work log (all columns but ``id``)."""
     stored = _read_or_none(spark, table_path)
     if stored is None:
-        return spark.createDataFrame([], StructType(stored_schema())).select(*STORED_COLUMNS)
+        return spark.createDataFrame([], StructType(_stored_schema())).select(*STORED_COLUMNS)
     return stored.select(*STORED_COLUMNS)

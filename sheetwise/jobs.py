@@ -327,6 +327,11 @@ def work_sessions(spark, folder):
     return intervals.work_sessions(_worklog(spark, folder))
 
 
+def session_gaps_by_owner(spark, folder):
+    tables = _tables(spark, folder)
+    return intervals.session_gaps_by_owner(ingest.build_worklog(tables), tables.workbooks)
+
+
 # -- statistics -------------------------------------------------------------
 
 

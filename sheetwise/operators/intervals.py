@@ -97,3 +97,31 @@ def work_sessions(worklog: DataFrame, break_seconds: int = SESSION_BREAK_SECONDS
         )
         .drop("_session")
     )
+
+
+def session_gaps_by_owner(worklog: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Idle time between work sessions, per workbook keeper and day.
+
+    Sessions come from :func:`work_sessions` (at most one per 15 minutes of a
+    day, so a window over a workbook-day's sessions is bounded).  A gap is the
+    time from a session's end to the next session's start in the same
+    workbook and day; gaps are summed per keeper and day across workbooks.
+    """
+    sessions = work_sessions(worklog)
+    order = Window.partitionBy(*DAY_KEY).orderBy("session_start")
+    gaps = sessions.withColumn(
+        "_gap", F.col("session_start") - F.lag("session_end").over(order)
+    )
+    per_workbook = gaps.groupBy(*DAY_KEY).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("busy_seconds").alias("busy_seconds"),
+        F.sum("_gap").alias("idle_seconds"),
+        F.max("_gap").alias("longest_gap_seconds"),
+    )
+    owners = workbooks.select("workbook_id", "owner")
+    return per_workbook.join(owners, "workbook_id").groupBy("owner", "data").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.sum("busy_seconds").cast("long").alias("busy_seconds"),
+        F.coalesce(F.sum("idle_seconds"), F.lit(0)).cast("long").alias("idle_seconds"),
+        F.max("longest_gap_seconds").cast("int").alias("longest_gap_seconds"),
+    )

@@ -88,3 +88,22 @@ def test_sessions_against_merge(spark):
             expected.append((wid, day, min(s for s, _ in sess["jobs"]), max(e for _, e in sess["jobs"]),
                              len(sess["jobs"]), len(covered)))
     assert got == sorted(expected)
+
+
+def test_session_gaps(spark):
+    from sheetwise.operators.intervals import session_gaps_by_owner
+
+    # Made-up jobs of two workbooks of one keeper on one day.
+    rows = [
+        (1, 1, "2024-01-01", 3600, 4200),
+        (2, 1, "2024-01-01", 4500, 4800),
+        (3, 1, "2024-01-01", 7200, 7800),
+        (4, 2, "2024-01-01", 36000, 36600),
+        (5, 2, "2024-01-01", 40000, 40100),
+    ]
+    df = spark.createDataFrame(rows, "id long, workbook_id long, d string, inicio int, termino int")
+    df = df.withColumn("data", F.to_date("d")).drop("d")
+    owners = spark.createDataFrame([(1, "ana"), (2, "ana")], "workbook_id long, owner string")
+    got = session_gaps_by_owner(df, owners).collect()
+    assert [(r.owner, str(r.data), r.sessions, r.busy_seconds, r.idle_seconds, r.longest_gap_seconds)
+            for r in got] == [("ana", "2024-01-01", 4, 600 + 300 + 600 + 600 + 100, (7200 - 4800) + (40000 - 36600), 3400)]

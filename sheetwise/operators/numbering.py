@@ -31,15 +31,19 @@ def number_rows(
     id_col: str = "id",
     start: int | Column = 0,
     num_partitions: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, 2, ... n following ``order`` (ascending,
-    nulls last).  The order must be a total order of the rows."""
+    nulls last).  The order must be a total order of the rows.  ``stored``
+    says that ``df`` is already a scan of written data, so it is not written
+    again before sampling."""
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The range partitioner samples its input before the shuffle; sampling a
     # materialized copy keeps the (expensive) plan of ``df`` from running twice.
-    df = materialize(df, "to_number")
+    if not stored:
+        df = materialize(df, "to_number")
     tagged = (
         df.repartitionByRange(num_partitions, *_ordering(order))
         .sortWithinPartitions(*_ordering(order))

@@ -16,6 +16,7 @@ from sheetwise.operators import sheets as S
 from sheetwise.operators.manifest import current_uploads, year_number
 from sheetwise.operators.numbering import number_rows
 from sheetwise.schema import TEXT_LIMITS, WORKLOG_COLUMNS, WORKLOG_SCHEMA
+from sheetwise.session import materialize
 from sheetwise.sources.tables import SourceTables
 
 # Order of the work-log ids.
@@ -23,6 +24,8 @@ ID_ORDER = ["ano_planilha", "file_path", "sheet_pos", "row_pos"]
 
 STANDARDIZED_COLUMNS = [c for c in WORKLOG_COLUMNS if c != "id"]
 
+QUARANTINE_REASON = "num_docs not a whole number"
+
 
 def all_uploads(workbooks: DataFrame) -> DataFrame:
     """Every upload as a manifest row (workbook_id, file_path, owner, year)."""
@@ -57,7 +60,7 @@ def quarantined_rows(tables: SourceTables, uploads: DataFrame | None = None) ->
     uploads = all_uploads(tables.workbooks) if uploads is None else uploads
     rows = standardized_rows(tables, uploads)
     return rows.where(F.col("doc_error")).select(
-        *S.ROW_KEY, "file_path", "ano_planilha", F.lit("num_docs not a whole number").alias("reason")
+        *S.ROW_KEY, "file_path", "ano_planilha", F.lit(QUARANTINE_REASON).alias("reason")
     )
 
 
@@ -75,9 +78,9 @@ def build_worklog(tables: SourceTables, manifest: DataFrame | None = None) -> Da
     )
 
 
-def number_worklog(worklog: DataFrame, start=0) -> DataFrame:
+def number_worklog(worklog: DataFrame, start=0, stored: bool = False) -> DataFrame:
     """Give the work log its ids and the stored column order."""
-    return number_rows(worklog, ID_ORDER, "id", start=start).select(*WORKLOG_COLUMNS)
+    return number_rows(worklog, ID_ORDER, "id", start=start, stored=stored).select(*WORKLOG_COLUMNS)
 
 
 def read_worklog(spark, table_path: str) -> DataFrame:
@@ -102,11 +105,19 @@ def ingest_workbooks(
     verify the written row count and return the stored table."""
     spark = tables.sheet_rows.sparkSession
     manifest = current_uploads(tables.workbooks) if manifest is None else manifest
-    numbered = number_worklog(build_worklog(tables, manifest))
+    # Standardised once: the kept rows and the quarantined rows are both cut
+    # from this written copy, so the raw rows are parsed a single time.
+    rows = materialize(
+        standardized_rows(tables, manifest).select(*STANDARDIZED_COLUMNS, "file_path", "doc_error"),
+        "standardized",
+    )
+    numbered = number_worklog(rows.where(~F.col("doc_error")).drop("doc_error"), stored=True)
     expected = numbered.count()
     _write(numbered, table_path)
     if quarantine_path:
-        quarantined_rows(tables, manifest).write.mode("overwrite").parquet(quarantine_path)
+        rows.where(F.col("doc_error")).select(
+            *S.ROW_KEY, "file_path", "ano_planilha", F.lit(QUARANTINE_REASON).alias("reason")
+        ).write.mode("overwrite").parquet(quarantine_path)
     stored = read_worklog(spark, table_path)
     written = stored.count()
     if written != expected:

@@ -66,7 +66,9 @@ def activity_from_trimmed(text: Column) -> Column:
     """Respell ``cq`` as ``CQ`` and ``revis`` (with an optional ``ão``/``ao``)
     as ``Revisão`` wherever they occur, in any case (accents included)."""
     cq = F.regexp_replace(text, "(?iu)cq", "CQ")
-    return F.regexp_replace(cq, "(?iu)revis(ão|ao)?", "Revisão")
+    respelt = F.regexp_replace(cq, "(?iu)revis(ão|ao)?", "Revisão")
+    # The two correct spellings are left unchanged by both replacements.
+    return F.when(text.isin("CQ", "Revisão"), text).otherwise(respelt)
 
 
 def normalize_activity(col: Column) -> Column:

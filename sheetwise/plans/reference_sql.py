@@ -382,6 +382,22 @@ REPORTS = {
         SELECT workbook_id, data, min(inicio) AS session_start, max(termino) AS session_end,
           count(*) AS jobs, CAST(sum(busy) AS BIGINT) AS busy_seconds
         FROM n GROUP BY workbook_id, data, session""",
+    "session_gaps_by_owner": """WITH j AS (SELECT id, workbook_id, data, inicio, termino FROM worklog
+          WHERE data IS NOT NULL AND inicio IS NOT NULL AND termino IS NOT NULL AND termino > inicio),
+        s AS (SELECT *, max(termino) OVER (PARTITION BY workbook_id, data ORDER BY inicio, termino, id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM j),
+        f AS (SELECT *, CASE WHEN prev_end IS NULL OR inicio > prev_end + 900 THEN 1 ELSE 0 END AS new_session,
+                greatest(termino - greatest(inicio, coalesce(prev_end, inicio)), 0) AS busy FROM s),
+        n AS (SELECT *, sum(new_session) OVER (PARTITION BY workbook_id, data ORDER BY inicio, termino, id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f),
+        sess AS (SELECT workbook_id, data, min(inicio) AS session_start, max(termino) AS session_end,
+          count(*) AS jobs, CAST(sum(busy) AS BIGINT) AS busy_seconds
+        FROM n GROUP BY workbook_id, data, session),
+        g AS (SELECT *, session_start - lag(session_end) OVER (PARTITION BY workbook_id, data ORDER BY session_start) AS gap
+              FROM sess)
+        SELECT wb.owner, g.data, count(*) AS sessions, CAST(sum(g.busy_seconds) AS BIGINT) AS busy_seconds,
+          CAST(coalesce(sum(g.gap), 0) AS BIGINT) AS idle_seconds, CAST(max(g.gap) AS INTEGER) AS longest_gap_seconds
+        FROM g JOIN workbooks wb USING (workbook_id) GROUP BY wb.owner, g.data""",
 }
 
 

@@ -108,7 +108,9 @@ def invalid_cells_report(spark, folder):
 
 
 def standardize_sheets(spark, folder):
-    return ingest.standardize_sheets(_tables(spark, folder))
+    return ingest.standardize_sheets(
+        _tables(spark, folder), quarantine_path=store(spark, folder, "standardize_quarantine")
+    )
 
 
 def workbook_ingest_summary(spark, folder):
@@ -159,6 +161,7 @@ def load_export_csv(spark, folder):
     tables = _tables(spark, folder)
     return interchange_csv.load_export_records(
         tables.export_lines,
+        table_path=store(spark, folder, "loaded_exports"),
         quarantine_path=store(spark, folder, "export_quarantine"),
     )
 

@@ -48,10 +48,17 @@ def standardized_rows(tables: SourceTables, uploads: DataFrame) -> DataFrame:
     return S.typed_fields(S.raw_field_cells(tables.sheet_rows, layout, tables.sheets.count()))
 
 
-def standardize_sheets(tables: SourceTables) -> DataFrame:
-    """The fourteen typed columns for the rows of every upload (quarantined
-    rows left out), keyed by workbook, sheet and row."""
+def standardize_sheets(tables: SourceTables, quarantine_path: str | None = None) -> DataFrame:
+    """The fourteen typed columns for the rows of every upload, keyed by
+    workbook, sheet and row.  Rows with a fractional document count are left
+    out; with ``quarantine_path`` they are written there, cut from the same
+    single standardisation as the kept rows."""
     rows = standardized_rows(tables, all_uploads(tables.workbooks))
+    if quarantine_path:
+        rows = materialize(rows.select(*STANDARDIZED_COLUMNS, "file_path", "doc_error"), "standardized")
+        rows.where(F.col("doc_error")).select(
+            *S.ROW_KEY, "file_path", "ano_planilha", F.lit(QUARANTINE_REASON).alias("reason")
+        ).write.mode("overwrite").parquet(quarantine_path)
     return rows.where(~F.col("doc_error")).select(*STANDARDIZED_COLUMNS)
 
 

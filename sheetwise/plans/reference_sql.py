@@ -429,6 +429,17 @@ REPORTS["save_worklog_table"] = f"SELECT {WORKLOG_COLUMNS_SQL} FROM worklog WHER
 REPORTS["export_worklog_csv"] = f"SELECT id, {_RECORD_TEXT} AS line FROM worklog"
 
 
+REPORTS["duration_outliers"] = f"""WITH t AS (SELECT id, tipo_documento, CAST(termino - inicio AS DOUBLE) AS s
+          FROM worklog WHERE {TIMED}),
+        m AS (SELECT tipo_documento, median(s) AS med FROM t GROUP BY tipo_documento),
+        d AS (SELECT t.*, m.med, abs(t.s - m.med) AS dev FROM t JOIN m
+              ON t.tipo_documento IS NOT DISTINCT FROM m.tipo_documento),
+        a AS (SELECT tipo_documento, median(dev) AS mad FROM d GROUP BY tipo_documento)
+        SELECT d.id, d.tipo_documento, d.s / 60.0 AS minutes, d.med / 60.0 AS median_minutes, a.mad / 60.0 AS mad
+        FROM d JOIN a ON d.tipo_documento IS NOT DISTINCT FROM a.tipo_documento
+        WHERE a.mad > 0 AND d.dev > 5 * a.mad"""
+
+
 # Queries over the raw tables that do not need the work log.
 RAW_QUERIES = {
     "current_uploads": """SELECT file_path, workbook_id, version, uploaded_at, owner,

@@ -147,10 +147,17 @@ def count_from_trimmed(text: Column) -> Column:
     """
     readable = text.isNotNull() & text.rlike(NUMBER_RE)
     value = text.try_cast("decimal(38,18)")
+    # Decided from the digits, as a decimal has only so many places: the digits
+    # behind the point, after the exponent has moved it, are all zeros.
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    places = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)$", 1))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
     whole = (
         readable
         & value.isNotNull()
-        & (value == F.floor(value))
+        & ((places - exponent <= zeros) | (zeros == F.length(digits)))
         & value.between(F.lit(_INT_MIN), F.lit(_INT_MAX))
     )
     num_docs = F.when(~readable, F.lit(0)).when(whole, value.try_cast("int"))

@@ -13,20 +13,20 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sheetwise.operators import intervals, manifest
 from sheetwise.plans import analytics, audit, ingest, productivity, quality, reports
-from sheetwise.session import work_dir
+from sheetwise.schema import WORKLOG_COLUMNS
+from sheetwise.session import is_complete, store_dir
 from sheetwise.sources import interchange_csv
-from sheetwise.sources.tables import load_tables
+from sheetwise.sources.tables import input_version, load_tables
 from sheetwise.streaming import refresh, uploads
 
 
 def store(spark: SparkSession, folder: str, name: str) -> str:
     """Storage location of table ``name`` for the inputs in ``folder``."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/sheetwise-{key}/{name}"
+    return f"{store_dir(spark)}/sheetwise-{key}/{name}"
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -34,12 +34,13 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def _worklog(spark: SparkSession, folder: str) -> DataFrame:
-    """The work log without ids: all a report needs, no global sort."""
-    return ingest.build_worklog(_tables(spark, folder))
+    """The stored work log; built first if the inputs changed since."""
+    name = f"worklog-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    return ingest.stored_worklog(_tables(spark, folder), store(spark, folder, name))
 
 
 def _numbered_worklog(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.number_worklog(ingest.build_worklog(_tables(spark, folder)))
+    return _worklog(spark, folder).select(*WORKLOG_COLUMNS)
 
 
 # -- manifest ---------------------------------------------------------------
@@ -57,6 +58,10 @@ def duplicate_uploads(spark, folder):
     return manifest.duplicate_uploads(_tables(spark, folder).workbooks)
 
 
+def stale_workbooks(spark, folder):
+    return manifest.stale_workbooks(_tables(spark, folder).workbooks)
+
+
 # -- sheets and cells -------------------------------------------------------
 
 
@@ -136,9 +141,7 @@ def rebuild_year(spark, folder, year: int = 2024):
     """Rebuild one year of the stored work log (stored first if absent)."""
     tables = _tables(spark, folder)
     path = store(spark, folder, "worklog")
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
+    if not is_complete(spark, path):
         ingest.ingest_workbooks(tables, path)
     return ingest.rebuild_year(tables, path, year)
 
@@ -173,7 +176,7 @@ def export_duplicate_records(spark, folder):
 
 def reconcile_exports_with_worklog(spark, folder):
     tables = _tables(spark, folder)
-    built = ingest.build_worklog(tables).groupBy("ano_planilha", "mes_num").agg(
+    built = _worklog(spark, folder).groupBy("ano_planilha", "mes_num").agg(
         F.count(F.lit(1)).alias("worklog_rows")
     )
     loaded = interchange_csv.load_export_records(tables.export_lines)
@@ -279,8 +282,7 @@ def pages_by_year_month(spark, folder):
 
 
 def owner_monthly_productivity(spark, folder):
-    tables = _tables(spark, folder)
-    return productivity.owner_monthly_productivity(ingest.build_worklog(tables), tables.workbooks)
+    return productivity.owner_monthly_productivity(_worklog(spark, folder), _tables(spark, folder).workbooks)
 
 
 def sender_volume_by_year(spark, folder):
@@ -315,9 +317,14 @@ def weekday_profile(spark, folder):
     return productivity.weekday_profile(_worklog(spark, folder))
 
 
+def owner_monthly_productivity_by_language(spark, folder):
+    return productivity.owner_monthly_productivity_by_language(
+        _worklog(spark, folder), _tables(spark, folder).workbooks
+    )
+
+
 def daily_workload(spark, folder):
-    tables = _tables(spark, folder)
-    return productivity.daily_workload(ingest.build_worklog(tables), tables.workbooks)
+    return productivity.daily_workload(_worklog(spark, folder), _tables(spark, folder).workbooks)
 
 
 # -- intervals --------------------------------------------------------------
@@ -332,8 +339,7 @@ def work_sessions(spark, folder):
 
 
 def session_gaps_by_owner(spark, folder):
-    tables = _tables(spark, folder)
-    return intervals.session_gaps_by_owner(ingest.build_worklog(tables), tables.workbooks)
+    return intervals.session_gaps_by_owner(_worklog(spark, folder), _tables(spark, folder).workbooks)
 
 
 # -- statistics -------------------------------------------------------------
@@ -404,11 +410,10 @@ def reference_activity_pairs(spark, folder):
 def refresh_worklog_stream(spark, folder):
     """Run the refresh stream over the upload records until caught up and
     return the refreshed table."""
-    tables = _tables(spark, folder)
     stream = uploads.upload_stream(spark, folder, glob="workbooks.parquet")
     table_path = store(spark, folder, "refreshed_worklog")
     query = refresh.start_refresh(
-        stream, tables.sheets, tables.sheet_rows, table_path, store(spark, folder, "refresh_state")
+        stream, lambda session: _tables(session, folder), table_path, store(spark, folder, "refresh_state")
     )
     query.awaitTermination()
     return refresh.read_refreshed(spark, table_path)

@@ -60,7 +60,7 @@ def overlap_counts_by_day(worklog: DataFrame) -> DataFrame:
     s = F.col("starts")
     return swept.groupBy(*DAY_KEY).agg(
         F.sum(s).cast("long").alias("jobs"),
-        F.sum(s * F.col("_open") + s * (s - 1) / 2).cast("long").alias("overlapping_pairs"),
+        F.sum(s * F.col("_open") + F.shiftright(s * (s - 1), 1)).cast("long").alias("overlapping_pairs"),
         F.max(F.when(s > 0, F.col("_open") + s)).cast("int").alias("max_concurrent"),
     )
 

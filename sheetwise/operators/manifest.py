@@ -95,3 +95,17 @@ def duplicate_uploads(workbooks: DataFrame) -> DataFrame:
             F.col("first.workbook_id").alias("first_workbook_id"),
         )
     )
+
+
+def stale_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Files whose current upload was last edited before December of their year.
+
+    ``months_behind`` counts calendar months from the last edit to that December.
+    """
+    current = current_uploads(workbooks).select("file_path", "owner", "ano_planilha", "workbook_id")
+    edited = workbooks.select("workbook_id", "version", "modified_at")
+    december = F.col("ano_planilha") * 12 + 12
+    behind = december - F.year("modified_at") * 12 - F.month("modified_at")
+    found = current.join(edited, "workbook_id").withColumn("months_behind", behind.cast("int"))
+    columns = ["file_path", "owner", "ano_planilha", "workbook_id", "version", "modified_at", "months_behind"]
+    return found.where("months_behind > 0").select(*columns)

@@ -37,7 +37,7 @@ def sheet_rows_with_headers(
         workbooks.select("workbook_id", year_number("year_label").alias("ano_planilha")),
         "workbook_id",
     ).select(*SHEET_KEY, "ano_planilha", "sheet_name", "headers")
-    return join_sheet_layout(sheet_rows, sheet_meta, sheets.count()).select(
+    return sheet_rows.join(sheet_meta.hint("merge"), SHEET_KEY).select(
         "workbook_id",
         "sheet_pos",
         "row_pos",
@@ -117,34 +117,16 @@ def field_cell(field: str) -> Column:
     return C.null_placeholder(F.try_element_at(F.col("cells"), F.col(f"pos_{field}")))
 
 
-# Largest number of sheets whose layout rows (about 100 bytes each) are
-# broadcast to every task; beyond it the rows meet their sheets in a
-# sort-merge join, where adaptive execution splits oversized sheets.
-BROADCAST_SHEETS_MAX = 200_000
-
-
-def join_sheet_layout(sheet_rows: DataFrame, layout: DataFrame, sheets_bound: int) -> DataFrame:
-    """Join rows to their sheet's layout.
-
-    ``sheets_bound`` is an upper bound on the layout's row count (the number
-    of sheets read, a metadata count).  Below the limit the layout is
-    broadcast, so the rows are never shuffled; above it both sides shuffle on
-    the sheet key.  Either way the rows side is never the broadcast one,
-    whatever its compressed file size suggests.
-    """
-    if sheets_bound <= BROADCAST_SHEETS_MAX:
-        return sheet_rows.join(F.broadcast(layout), SHEET_KEY)
-    return sheet_rows.join(layout.hint("merge"), SHEET_KEY)
-
-
-def raw_field_cells(sheet_rows: DataFrame, layout: DataFrame, sheets_bound: int) -> DataFrame:
+def raw_field_cells(sheet_rows: DataFrame, layout: DataFrame) -> DataFrame:
     """Rows of used sheets with the raw cell text feeding each field.
 
     ``layout`` holds one row per used sheet with its ``pos_<field>`` columns;
     its other columns (sheet name, month, upload year ...) are carried along.
+    Both sides are shuffled on the sheet key at every size, and adaptive
+    execution splits oversized sheets.
     """
     carried = [c for c in layout.columns if c not in SHEET_KEY and not c.startswith("pos_")]
-    return join_sheet_layout(sheet_rows, layout, sheets_bound).select(
+    return sheet_rows.join(layout.hint("merge"), SHEET_KEY).select(
         *ROW_KEY,
         *carried,
         *[field_cell(field).alias(field) for field in SHEET_FIELDS],

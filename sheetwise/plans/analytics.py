@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwise.plans.reports import count_by, reviewed, timed
+from sheetwise.session import materialize
 
 
 def _minutes(df: DataFrame) -> DataFrame:
@@ -64,14 +65,14 @@ def duration_outliers(worklog: DataFrame, threshold: float = 5.0) -> DataFrame:
         F.percentile("_s", 0.5).alias("_median")
     )
     deviations = (
-        rows.join(medians, same_type)
+        rows.join(F.broadcast(medians), same_type)
         .drop("_type")
         .withColumn("_dev", F.abs(F.col("_s") - F.col("_median")))
     )
     mads = deviations.groupBy(F.col("tipo_documento").alias("_type")).agg(
         F.percentile("_dev", 0.5).alias("_mad")
     )
-    flagged = deviations.join(mads, same_type).where(
+    flagged = deviations.join(F.broadcast(mads), same_type).where(
         (F.col("_mad") > 0) & (F.col("_dev") > threshold * F.col("_mad"))
     )
     return flagged.select(
@@ -108,24 +109,22 @@ def approx_duration_quantiles_by_document(worklog: DataFrame, accuracy: int = 10
 def approx_top_senders(worklog: DataFrame, share: float = 0.01) -> DataFrame:
     """Senders holding at least ``share`` of all rows.
 
-    Counts per sender come from a partial aggregate; the total is the sum of
-    the per-sender counts (null sender included), so no second scan is made.
+    Counts per sender come from a partial aggregate.
     """
     counts = count_by(worklog, "enviado_por")
-    total = F.sum("total").over(Window.partitionBy())
+    total = worklog.count()
     return (
-        counts.withColumn("_n", total)
-        .where(F.col("enviado_por").isNotNull() & (F.col("total") >= F.col("_n") * share))
+        counts.where(F.col("enviado_por").isNotNull() & (F.col("total") >= share * total))
         .select("enviado_por", F.col("total").alias("approx_rows"))
     )
 
 
 def monthly_volume_forecast(worklog: DataFrame, horizon: int = 3) -> DataFrame:
-    """Reviewed jobs per language for the ``horizon`` months after the last
-    month of history, from a least-squares trend over the monthly counts.
+    """Reviewed jobs per language for the ``horizon`` months after the log's last
+    month, from a least-squares trend over the monthly counts.
 
-    Months without jobs inside a language's history count as zero only where
-    they fall between observed months; forecasts are floored at zero.
+    From a language's first month to the log's last, months without jobs count
+    as zero; forecasts are floored at zero.
     """
     monthly = count_by(
         reviewed(worklog).where(F.col("mes_num").isNotNull() & F.col("ano_planilha").isNotNull()),
@@ -135,11 +134,12 @@ def monthly_volume_forecast(worklog: DataFrame, horizon: int = 3) -> DataFrame:
     ).withColumn("_t", F.col("ano_planilha") * 12 + F.col("mes_num") - 1)
     series = monthly.groupBy("idioma").agg(
         F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
         F.count(F.lit(1)).alias("history_months"),
         F.sum("total").alias("_jobs"),
         F.sum(F.col("_t") * F.col("total")).alias("_tj"),
     )
+    last = monthly.agg(F.max("_t")).first()[0]
+    series = series.withColumn("_last", F.lit(last))
     # Least squares over every month from first to last (missing months = 0):
     # sums over the consecutive index range have closed forms.
     m = (F.col("_last") - F.col("_first") + 1).cast("double")
@@ -192,6 +192,8 @@ def document_type_clusters(worklog: DataFrame, k: int = 3, seed: int = 7) -> Dat
         "*",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(f"_{c}") for c in ("median_minutes", "mean_laudas", "mean_docs")],
     )
+    # One row per type: scaling and fitting read this copy, not the work log again.
+    filled = materialize(filled, "document_types")
     assembled = VectorAssembler(
         inputCols=["_median_minutes", "_mean_laudas", "_mean_docs"], outputCol="_raw"
     ).transform(filled)

@@ -16,7 +16,7 @@ from sheetwise.operators import sheets as S
 from sheetwise.operators.manifest import current_uploads, year_number
 from sheetwise.operators.numbering import number_rows
 from sheetwise.schema import TEXT_LIMITS, WORKLOG_COLUMNS, WORKLOG_SCHEMA
-from sheetwise.session import materialize
+from sheetwise.session import is_complete, materialize, write_once
 from sheetwise.sources.tables import SourceTables
 
 # Order of the work-log ids.
@@ -34,18 +34,22 @@ def all_uploads(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def standardized_rows(tables: SourceTables, uploads: DataFrame) -> DataFrame:
+def standardized_rows(
+    tables: SourceTables, uploads: DataFrame, status: DataFrame | None = None
+) -> DataFrame:
     """Typed rows of the used sheets of the given uploads.
 
     ``uploads`` is a manifest with ``workbook_id``, ``file_path``, ``owner``
     and ``ano_planilha``.  The result keeps ``doc_error`` so the caller can
-    quarantine rows with a fractional document count.
+    quarantine rows with a fractional document count.  ``status`` is the sheet
+    status, if the caller has it already.
     """
-    status = S.sheet_status(tables.sheets, tables.sheet_rows)
+    if status is None:
+        status = S.sheet_status(tables.sheets, tables.sheet_rows)
     layout = S.used_sheet_layout(status).join(
         uploads.select("workbook_id", "file_path", "owner", "ano_planilha"), "workbook_id"
     )
-    return S.typed_fields(S.raw_field_cells(tables.sheet_rows, layout, tables.sheets.count()))
+    return S.typed_fields(S.raw_field_cells(tables.sheet_rows, layout))
 
 
 def standardize_sheets(tables: SourceTables, quarantine_path: str | None = None) -> DataFrame:
@@ -95,11 +99,25 @@ def read_worklog(spark, table_path: str) -> DataFrame:
     return spark.read.schema(WORKLOG_SCHEMA).parquet(table_path).select(*WORKLOG_COLUMNS)
 
 
-def _write(worklog: DataFrame, table_path: str, dynamic: bool = False) -> None:
-    writer = worklog.write.mode("overwrite").partitionBy("ano_planilha")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path)
+#: Raise when the rules that build the work log change, so stored copies are rebuilt.
+RULES_VERSION = 1
+
+
+def stored_worklog(tables: SourceTables, path: str) -> DataFrame:
+    """The work log with ids, ``file_path`` and ``owner``, built at most once.
+
+    ``path`` must name the state of the inputs.  Reports scan this table, where
+    years and columns are pruned and no text is parsed again.
+    """
+    if is_complete(tables.sheet_rows.sparkSession, path):
+        return tables.sheet_rows.sparkSession.read.parquet(path)
+    return write_once(number_rows(build_worklog(tables), ID_ORDER, "id"), path, ["ano_planilha"])
+
+
+def _write(worklog: DataFrame, table_path: str) -> None:
+    """Replace the whole table, whatever overwrite mode the session prefers."""
+    writer = worklog.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("ano_planilha").parquet(table_path)
 
 
 def ingest_workbooks(
@@ -148,11 +166,8 @@ def rebuild_year(
     worklog = build_worklog(tables, manifest)
     earlier = worklog.where(F.col("ano_planilha") < year).count()
     year_rows = number_worklog(worklog.where(F.col("ano_planilha") == year), start=earlier)
-    if year_rows.isEmpty():
-        # Nothing to write: dynamic overwrite leaves an existing partition of
-        # the year as it is, and this job deletes no folder it did not create.
-        return year_rows
-    _write(year_rows, table_path, dynamic=True)
+    # Written into the year's own folder, so that a year without rows is emptied too.
+    year_rows.drop("ano_planilha").write.mode("overwrite").parquet(f"{table_path}/ano_planilha={year}")
     return read_worklog(spark, table_path).where(F.col("ano_planilha") == year)
 
 
@@ -184,14 +199,14 @@ def save_worklog_table(
 def workbook_ingest_summary(tables: SourceTables) -> DataFrame:
     """Per-upload ingestion log: sheets by status, rows produced, rows
     quarantined, and whether the upload listed no sheet at all."""
-    status = S.sheet_status(tables.sheets, tables.sheet_rows)
+    status = materialize(S.sheet_status(tables.sheets, tables.sheet_rows), "sheet_status")
     per_sheet = status.groupBy("workbook_id").agg(
         F.count(F.lit(1)).alias("sheets"),
         F.count_if(F.col("status") == S.NOTE).alias("note_sheets"),
         F.count_if(F.col("status") == S.EMPTY).alias("empty_sheets"),
         F.count_if(F.col("status") == S.USED).alias("used_sheets"),
     )
-    rows = standardized_rows(tables, all_uploads(tables.workbooks))
+    rows = standardized_rows(tables, all_uploads(tables.workbooks), status)
     per_row = rows.groupBy("workbook_id").agg(
         F.count_if(~F.col("doc_error")).alias("rows_out"),
         F.count_if(F.col("doc_error")).alias("quarantined"),

@@ -100,6 +100,33 @@ def owner_monthly_productivity(worklog: DataFrame, workbooks: DataFrame) -> Data
     )
 
 
+def owner_monthly_productivity_by_language(worklog: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Reviewed jobs and minutes per keeper, month and language, beside the mean
+    minutes of all keepers in that month and language."""
+    period = ["ano_planilha", "mes_num", "idioma"]
+    per_upload = (
+        reviewed(worklog)
+        .withColumn("_seconds", (F.col("termino") - F.col("inicio")).cast("long"))
+        .groupBy("workbook_id", *period)
+        .agg(F.count("*").alias("jobs"), F.count("_seconds").alias("timed_jobs"), F.sum("_seconds").alias("_seconds"))
+    )
+    grouped = (
+        per_upload.join(workbooks.select("workbook_id", "owner"), "workbook_id")
+        .groupBy("owner", *period)
+        .agg(*(F.sum(c).cast("long").alias(c) for c in ("jobs", "timed_jobs", "_seconds")))
+    )
+    everyone = Window.partitionBy(*period)
+    return grouped.select(
+        "owner",
+        *period,
+        "jobs",
+        "timed_jobs",
+        minutes(F.col("_seconds")).alias("total_minutos"),
+        round_ratio(F.col("_seconds"), 60 * F.col("timed_jobs")).alias("media_minutos"),
+        round_ratio(F.sum("_seconds").over(everyone), 60 * F.sum("timed_jobs").over(everyone)).alias("media_geral"),
+    )
+
+
 def sender_volume_by_year(worklog: DataFrame) -> DataFrame:
     """Jobs, exact pages and documents per year and sender."""
     return worklog.groupBy("ano_planilha", "enviado_por").agg(

@@ -68,3 +68,27 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{work_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def store_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same in every session.
+
+    Spark gives each session a folder of its own below it, which suits
+    intermediate data (:func:`work_dir`) but not tables and stream state that a
+    later session must find again.
+    """
+    return work_dir(spark).rsplit("/", 1)[0]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path`` to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` at ``path`` unless that was done before; read it back."""
+    spark = df.sparkSession
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)

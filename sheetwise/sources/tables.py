@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetwise.schema import (
     EXPORT_LINES_SCHEMA,
@@ -48,31 +49,20 @@ class SourceTables:
     export_lines: DataFrame | None = None
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large table arrives in many file splits and is left as it is.  A table
-    stored as a single small file is scanned by one task, so the row-level
-    parsing after it would run on one core; such a scan is hash-partitioned
-    on its row key (never on a coarser key a hot group could dominate).
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
-
-
 def load_tables(spark: SparkSession, folder: str) -> SourceTables:
     """Read the four raw tables stored as ``<folder>/<name>.parquet``."""
     folder = folder.rstrip("/")
     return SourceTables(
         workbooks=read_workbooks(spark, f"{folder}/workbooks.parquet"),
         sheets=read_sheets(spark, f"{folder}/sheets.parquet"),
-        sheet_rows=spread(
-            read_sheet_rows(spark, f"{folder}/sheet_rows.parquet"),
-            ["workbook_id", "sheet_pos", "row_pos"],
-        ),
-        export_lines=spread(
-            read_export_lines(spark, f"{folder}/export_lines.parquet"), ["export_id", "line_no"]
-        ),
+        sheet_rows=read_sheet_rows(spark, f"{folder}/sheet_rows.parquet"),
+        export_lines=read_export_lines(spark, f"{folder}/export_lines.parquet"),
     )
+
+
+def input_version(spark: SparkSession, folder: str) -> str:
+    """Changes when a file that feeds the work log does (path, size or time)."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("workbooks", "sheets", "sheet_rows")]
+    files = spark.read.format("binaryFile").load(paths)
+    total = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % (1 << 64):016x}"

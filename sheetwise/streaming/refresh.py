@@ -1,26 +1,25 @@
 """Keep the stored work log current as workbook uploads stream in.
 
-Each micro-batch of upload records is appended to an upload log (partitioned
-by a hash bucket of the path and by batch id, a batch's partitions
-overwritten on a rerun) and compared with the earlier uploads of the same
-paths, read from their buckets only:
-
-* the current upload of each path touched by the batch is recomputed with
-  the manifest rule (highest version, then earliest arrival, then smallest
-  id), so a late older version or a repeated upload changes nothing;
-* for the paths whose current upload changed, the affected year partitions
-  of the stored table are rebuilt: their rows minus every row of the old and
-  new uploads of those paths, plus the freshly standardised rows of the new
-  uploads.  The result is materialized in the shared folder and written with
-  dynamic partition overwrite, so untouched years are never rewritten.
-
-Every step is a pure function of the upload log before the batch and the
-batch itself, so replaying a batch after a failure gives the same table, and
-the streaming checkpoint makes a stopped query resume where it left off.
+The stored table and the log of uploads are both partitioned by a hash bucket of
+the file path, so a batch reads and rewrites only the buckets of the files it
+touches:
+
+* the current upload of each touched file is recomputed with the manifest rule
+  (highest version, then earliest arrival, then smallest id), so a late older
+  version or a repeated upload changes nothing;
+* where the current upload changed, all rows of the file's old and new uploads
+  leave the bucket, and the freshly standardised rows of the new one enter it.
+
+A batch first writes the new content of its buckets to a folder named after the
+batch, then replaces the buckets from there.  A batch that is replayed after a
+crash finds that copy and only repeats the replacement, so a half-replaced table
+does no harm.  The folders of finished batches may be deleted at any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,13 +29,11 @@ from pyspark.sql.utils import AnalysisException
 from sheetwise.operators.manifest import current_uploads
 from sheetwise.plans.ingest import STANDARDIZED_COLUMNS, standardized_rows
 from sheetwise.schema import WORKBOOKS_SCHEMA, WORKLOG_SCHEMA
-from sheetwise.session import materialize
+from sheetwise.session import is_complete, materialize, write_once
 from sheetwise.sources.tables import SourceTables
 
 STORED_COLUMNS = STANDARDIZED_COLUMNS
 
-# The upload log is partitioned by a hash bucket of the file path, so a batch
-# reads only the log partitions of the paths it touches.
 PATH_BUCKETS = 64
 
 
@@ -56,95 +53,80 @@ def _stored_schema():
     return [f for f in WORKLOG_SCHEMA.fields if f.name != "id"]
 
 
-def _apply_batch(
-    batch: DataFrame,
-    batch_id: int,
-    sheets: DataFrame,
-    sheet_rows: DataFrame,
-    table_path: str,
-    log_path: str,
-) -> None:
-    spark = batch.sparkSession
-    batch = batch.select(*WORKBOOKS_SCHEMA.fieldNames()).withColumn("path_bucket", _path_bucket())
-    paths = batch.select("path_bucket", "file_path").distinct()
-    # At most PATH_BUCKETS small integers: the log partitions worth reading.
-    buckets = [r.path_bucket for r in paths.select("path_bucket").distinct().collect()]
-
-    log = _read_or_none(spark, log_path)
-    if log is not None:
-        seen = log.where((F.col("batch_id") < batch_id) & F.col("path_bucket").isin(buckets))
-        seen = seen.join(paths, ["path_bucket", "file_path"], "left_semi").select(
-            *WORKBOOKS_SCHEMA.fieldNames()
-        )
-    else:
-        seen = spark.createDataFrame([], WORKBOOKS_SCHEMA)
+def _replace_buckets(copy: DataFrame, path: str, buckets: list[int]) -> None:
+    """Give the buckets the content of ``copy``; one without rows becomes empty."""
+    writer = copy.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("path_bucket").parquet(path)
+    filled = {r.path_bucket for r in copy.select("path_bucket").distinct().collect()}
+    for bucket in set(buckets) - filled:
+        copy.limit(0).drop("path_bucket").write.mode("overwrite").parquet(f"{path}/path_bucket={bucket}")
+
 
-    uploads = batch.select(*WORKBOOKS_SCHEMA.fieldNames())
-    before = current_uploads(seen)
-    after = current_uploads(seen.unionByName(uploads))
+def _changed_uploads(seen: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Files whose current upload differs once ``uploads`` are known."""
+    before, after = current_uploads(seen), current_uploads(seen.unionByName(uploads))
     changed = after.alias("a").join(before.alias("b"), "file_path", "left").where(
         F.col("b.workbook_id").isNull() | (F.col("a.workbook_id") != F.col("b.workbook_id"))
     )
-    changed = changed.select(
+    return changed.select(
         "file_path",
-        F.col("a.workbook_id").alias("new_id"),
+        F.col("a.workbook_id").alias("workbook_id"),
         F.col("a.owner").alias("owner"),
-        F.col("a.ano_planilha").alias("new_year"),
+        F.col("a.ano_planilha").alias("ano_planilha"),
         F.col("b.workbook_id").alias("old_id"),
-        F.col("b.ano_planilha").alias("old_year"),
     )
-    changed = materialize(changed, "refresh_changes")
 
-    if not changed.isEmpty():
-        replaced_ids = changed.select(F.col("new_id").alias("workbook_id")).union(
-            changed.where(F.col("old_id").isNotNull()).select(F.col("old_id").alias("workbook_id"))
-        )
-        years = changed.select(F.col("new_year").alias("ano_planilha")).union(
-            changed.where(F.col("old_id").isNotNull()).select(F.col("old_year").alias("ano_planilha"))
-        ).distinct()
-        manifest = changed.select(
-            F.col("new_id").alias("workbook_id"), "file_path", "owner", F.col("new_year").alias("ano_planilha")
-        )
-        ids = manifest.select("workbook_id")
+
+def _apply_batch(
+    batch: DataFrame,
+    batch_id: int,
+    read_tables: Callable[[SparkSession], SourceTables],
+    table_path: str,
+    state_path: str,
+) -> None:
+    spark = batch.sparkSession
+    log_path, copies = f"{state_path}/uploads", f"{state_path}/batches/{batch_id}"
+    fields = WORKBOOKS_SCHEMA.fieldNames()
+    uploads = materialize(batch.select(*fields).withColumn("path_bucket", _path_bucket()), "refresh_batch")
+    # At most PATH_BUCKETS small integers: the buckets worth reading.
+    buckets = [r.path_bucket for r in uploads.select("path_bucket").distinct().collect()]
+    if not buckets:
+        return
+
+    if not is_complete(spark, f"{copies}/uploads"):
+        log = _read_or_none(spark, log_path)
+        if log is None:
+            log = uploads.limit(0)
+        seen = log.where(F.col("path_bucket").isin(buckets)).select(uploads.columns)
+        changed = materialize(_changed_uploads(seen.select(*fields), uploads.select(*fields)), "refresh_changes")
+        new_ids = changed.select("workbook_id")
+        replaced = new_ids.union(changed.where("old_id is not null").select("old_id"))
+        # Read again in every batch: the tables gain rows while the stream runs.
+        tables = read_tables(spark)
         tables = SourceTables(
             workbooks=uploads,
-            sheets=sheets.join(ids, "workbook_id", "left_semi"),
-            sheet_rows=sheet_rows.join(ids, "workbook_id", "left_semi"),
+            sheets=tables.sheets.join(new_ids, "workbook_id", "left_semi"),
+            sheet_rows=tables.sheet_rows.join(new_ids, "workbook_id", "left_semi"),
         )
-        fresh = (
-            standardized_rows(tables, manifest)
+        rows = (
+            standardized_rows(tables, changed)
             .where(~F.col("doc_error"))
-            .select(*STORED_COLUMNS)
+            .select(*STORED_COLUMNS, _path_bucket().alias("path_bucket"))
         )
         stored = _read_or_none(spark, table_path)
         if stored is not None:
-            kept = (
-                stored.select(*STORED_COLUMNS)
-                .join(years, "ano_planilha", "left_semi")
-                .join(replaced_ids, "workbook_id", "left_anti")
-            )
-            fresh = kept.unionByName(fresh)
-        rebuilt = materialize(fresh, "refresh_partitions")
-        (
-            rebuilt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ano_planilha")
-            .parquet(table_path)
-        )
+            kept = stored.where(F.col("path_bucket").isin(buckets)).select(rows.columns)
+            rows = kept.join(replaced, "workbook_id", "left_anti").select(rows.columns).unionByName(rows)
+        write_once(rows, f"{copies}/rows")
+        write_once(seen.unionByName(uploads), f"{copies}/uploads")
 
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("path_bucket", "batch_id")
-        .parquet(log_path)
-    )
+    _replace_buckets(spark.read.parquet(f"{copies}/rows"), table_path, buckets)
+    _replace_buckets(spark.read.parquet(f"{copies}/uploads"), log_path, buckets)
 
 
 def start_refresh(
     uploads: DataFrame,
-    sheets: DataFrame,
-    sheet_rows: DataFrame,
+    read_tables: Callable[[SparkSession], SourceTables],
     table_path: str,
     state_path: str,
     available_now: bool = True,
@@ -152,12 +134,12 @@ def start_refresh(
     """Start the refresh of ``table_path`` from the upload stream.
 
     ``state_path`` holds the stream checkpoint and the upload log; keep it
-    with the table.  ``sheets`` and ``sheet_rows`` are the (growing) tables
-    the reader fills for every upload.
+    with the table.  ``read_tables`` opens the (growing) sheet tables; an
+    upload's sheets and rows must be there before its record arrives.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(batch, batch_id, sheets, sheet_rows, table_path, f"{state_path}/uploads")
+        _apply_batch(batch, batch_id, read_tables, table_path, state_path)
 
     writer = (
         uploads.writeStream.option("checkpointLocation", f"{state_path}/checkpoint")

@@ -120,3 +120,11 @@ def test_spelling_variants(spark):
     assert langs == {("ingles", "Inglês", 1), ("ingles", "inglês", 1), ("ingles", " Ingles ", 1)}
     docs = {r.tipo_documento for r in quality.document_type_variants(df).collect()}
     assert docs == {"Certidão de Nascimento", "Certidão  de\nNascimento", "certidao de nascimento"}
+
+
+def test_forecast_starts_after_the_last_month_of_the_log(spark):
+    jobs = [("old", 2024, 1)] * 4 + [("old", 2024, 2)] * 2 + [("new", 2024, 4)]
+    rows = spark.createDataFrame([(*j, "CQ") for j in jobs], "idioma string, ano_planilha int, mes_num int, tipo_atividade string")
+    got = {(r.idioma, r.mes_num): r.forecast_jobs for r in analytics.monthly_volume_forecast(rows, horizon=1).collect()}
+    # old: 4, 2, 0, 0 jobs in January to April; the line falls below zero in May.
+    assert got == {("old", 5): 0.0, ("new", 5): 1.0}

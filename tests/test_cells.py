@@ -162,3 +162,10 @@ def test_round_ratio(spark, n, d, expected):
     df = spark.createDataFrame([(n, d)], "n long, d long")
     out = df.select(round_ratio(F.col("n"), F.col("d")).alias("r")).first().r
     assert out == (None if expected is None else Decimal(expected))
+
+
+def test_whole_document_counts_are_decided_by_their_digits(spark):
+    texts = ["3", "3.0", "1e2", "2.50e1", "0.0e-5", "2.0000000000000000001", "1e-20", "25e-1", "2e0", ".0"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.c.num_docs, r.c.error) for r in df.select(cells.parse_count(F.col("t")).alias("c")).collect()]
+    assert got == [(3, False), (3, False), (100, False), (25, False), (0, False)] + [(None, True)] * 3 + [(2, False), (0, False)]

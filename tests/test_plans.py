@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwise.operators import sheets as S
+from sheetwise import jobs
 from sheetwise.plans import ingest, reports
 from sheetwise.sources.tables import load_tables
 
@@ -27,14 +27,22 @@ def tables(spark, data_dir):
 def test_worklog_plan_stays_in_the_jvm(tables):
     plan = _plan(ingest.build_worklog(tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # the small per-sheet side is the one broadcast, never the rows
-    assert "BuildLeft" not in plan
+    assert "SortMergeJoin" in plan
 
 
-def test_many_sheets_use_a_shuffle_join(tables, monkeypatch):
-    monkeypatch.setattr(S, "BROADCAST_SHEETS_MAX", 0)
-    plan = _plan(ingest.build_worklog(tables))
-    assert "SortMergeJoin" in plan
+def test_reports_scan_the_stored_work_log(spark, data_dir):
+    plan = _plan(jobs.work_sessions(spark, os.path.join(data_dir, "sf0.001")))
+    assert "RLIKE" not in plan and "regexp" not in plan and "sheet_rows" not in plan
+
+
+def test_changed_inputs_give_a_new_work_log(spark, tables, tmp_path):
+    folder = str(tmp_path)
+    for name in ("workbooks", "sheets", "sheet_rows", "export_lines"):
+        getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
+    before = jobs.record_count(spark, folder).first()[0]
+    some = tables.sheet_rows.where("row_pos > 1")
+    some.write.mode("overwrite").parquet(f"{folder}/sheet_rows.parquet")
+    assert 0 < jobs.record_count(spark, folder).first()[0] < before
 
 
 def test_leaders_use_group_limit(tables):

@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from sheetwise.operators import manifest
-from sheetwise.plans import audit, ingest, quality, reports
+from sheetwise.plans import audit, ingest, productivity, quality, reports
+from sheetwise.schema import WORKBOOKS_SCHEMA
+from sheetwise.sources.tables import SourceTables
 from tests.fixtures import T0, source_tables
 
 
@@ -169,3 +171,33 @@ def test_stored_table_and_rebuild(tables, tmp_path):
     year = ingest.rebuild_year(tables, path, 2023)
     assert sorted(r.id for r in year.collect()) == [8, 9, 10, 11]
     assert ingest.read_worklog(stored.sparkSession, path).count() == 11
+
+
+def test_rebuilt_year_without_rows_is_empty(tables, tmp_path):
+    path = str(tmp_path / "worklog")
+    stored = ingest.ingest_workbooks(tables, path)
+    gone = tables.workbooks.where("year_label != '2023'")
+    without = SourceTables(gone, tables.sheets, tables.sheet_rows)
+    assert ingest.rebuild_year(without, path, 2023).count() == 0
+    assert ingest.read_worklog(stored.sparkSession, path).where("ano_planilha = 2023").count() == 0
+
+
+def test_keepers_by_language(spark, worklog, tables):
+    rows = productivity.owner_monthly_productivity_by_language(worklog, tables.workbooks).collect()
+    reviewed = worklog.where("tipo_atividade in ('CQ', 'Revisão')")
+    assert sum(r.jobs for r in rows) == reviewed.count()
+    for r in rows:
+        assert r.timed_jobs <= r.jobs and (r.media_minutos is None) == (r.timed_jobs == 0)
+
+
+def test_stale_workbooks(spark):
+    day = dt.datetime
+    rows = [
+        (1, "a.xlsx", "2024", "x", 1, day(2024, 11, 30), day(2025, 1, 5), 1, "h1"),  # edited in November
+        (2, "b.xlsx", "2024", "x", 1, day(2024, 12, 1), day(2024, 12, 2), 1, "h2"),  # in time
+        (3, "c.xlsx", "2024", "x", 1, day(2024, 1, 1), day(2024, 1, 2), 1, "h3"),  # replaced in time
+        (4, "c.xlsx", "2024", "x", 2, day(2025, 2, 1), day(2025, 2, 2), 1, "h4"),
+        (5, "d.xlsx", "2024", "x", 1, day(2023, 12, 9), day(2024, 1, 2), 1, "h5"),
+    ]
+    found = manifest.stale_workbooks(spark.createDataFrame(rows, WORKBOOKS_SCHEMA)).collect()
+    assert sorted((r.file_path, r.months_behind) for r in found) == [("a.xlsx", 1), ("d.xlsx", 12)]

@@ -40,7 +40,7 @@ def test_refresh_resumes_to_batch_result(spark, data_dir, tmp_path):
 
     def run():
         stream = uploads.upload_stream(spark, landing, glob="*.parquet", max_files=1)
-        refresh.start_refresh(stream, tables.sheets, tables.sheet_rows, table_path, state).awaitTermination()
+        refresh.start_refresh(stream, lambda s: load_tables(s, folder), table_path, state).awaitTermination()
 
     _move_in(staging, landing, 0)
     run()
@@ -75,3 +75,36 @@ def test_uploads_per_day_resumes(spark, data_dir, tmp_path):
         F.count_if(F.col("version") > 1).alias("new_versions"),
     )
     assert got == {tuple(r) for r in expected.collect()}
+
+
+def test_replay_after_a_half_finished_replacement(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = load_tables(spark, folder)
+    table_path, state = str(tmp_path / "table"), str(tmp_path / "state")
+
+    def apply():
+        refresh._apply_batch(tables.workbooks, 0, lambda s: load_tables(s, folder), table_path, state)
+
+    apply()
+    expected = sorted(map(str, refresh.read_refreshed(spark, table_path).collect()))
+    # As if the job had stopped after emptying one bucket.
+    bucket = spark.read.parquet(table_path).first()["path_bucket"]
+    stored = spark.read.parquet(f"{table_path}/path_bucket={bucket}")
+    stored.limit(0).write.mode("overwrite").parquet(f"{table_path}/path_bucket={bucket}")
+    apply()
+    assert sorted(map(str, refresh.read_refreshed(spark, table_path).collect())) == expected
+
+
+def test_file_whose_new_version_has_no_sheets_loses_its_rows(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = load_tables(spark, folder)
+    table_path, state = str(tmp_path / "table"), str(tmp_path / "state")
+    read = lambda s: load_tables(s, folder)
+    refresh._apply_batch(tables.workbooks, 0, read, table_path, state)
+    one = refresh.read_refreshed(spark, table_path).select("workbook_id").first()[0]
+    newer = tables.workbooks.where(F.col("workbook_id") == one).withColumns(
+        {"workbook_id": F.lit(10**9).cast("long"), "version": F.lit(10**6)}
+    )
+    refresh._apply_batch(newer, 1, read, table_path, state)
+    left = refresh.read_refreshed(spark, table_path)
+    assert left.where(F.col("workbook_id") == one).count() == 0 and left.count() > 0

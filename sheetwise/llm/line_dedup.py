@@ -25,8 +25,13 @@ def lines_of(text: str) -> F.Column:
 
 
 def line_key(line: F.Column) -> F.Column:
-    """The line without outer ASCII white space, A-Z lower-cased."""
-    return F.translate(F.trim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
+    """A trimmed line with A-Z lower-cased.
+
+    ``lower`` is much faster than ``translate`` and means the same where all
+    characters are ASCII, that is, take one byte each.
+    """
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
 
 def drop_shared_lines(
@@ -45,7 +50,8 @@ def drop_shared_lines(
     # Two rows may share an id and differ in text: positions belong to both.
     row = {"_id": F.col(doc_id), "_text": F.xxhash64(text)}
     lines = docs.select(*(c.alias(n) for n, c in row.items()), F.posexplode(lines_of(text)).alias("_at", "line"))
-    keys = lines.withColumn("key", line_key(F.col("line"))).where(F.length("key") >= least_length)
+    lines = lines.withColumn("line", F.trim("line", F.lit(WHITE_SPACE))).where(F.length("line") >= least_length)
+    keys = lines.withColumn("key", line_key(F.col("line")))
     # Two hashes with different seeds make 128 bits, enough for any corpus.
     keys = keys.select("_id", "_text", "_at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     shared = (

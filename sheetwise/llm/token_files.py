@@ -37,15 +37,20 @@ from sheetwise.session import materialize, work_dir
 SEQUENCE = 2048  # ids in a sequence
 SEQUENCES = 256  # sequences in an Arrow batch
 END_ID = 0  # closes every document
-CACHED_WORDS = 1_000_000  # encoded words that a worker process remembers
+CACHED_WORDS = 1_500_000  # encoded words that a worker process remembers
+
+
+#: Runs of letters, of signs, and line breaks.  Byte-level BPE never merges across
+#: their boundaries.  Apostrophes are left out, as "'s" and the like stay whole.
+RUNS = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-`{-~]+|\n")
 
 
 class WordTokenizer:
-    """Byte-level BPE that remembers the ids of words.
+    """Byte-level BPE that remembers the ids of words and of their runs.
 
     Such a tokenizer never merges across the boundary before a space that
     follows and precedes other characters, so a text may be encoded word by word.
-    A text with runs of white space is encoded whole.
+    A text with runs of spaces is encoded whole.
     """
 
     def __init__(self, path: str):
@@ -56,27 +61,49 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words, each with the space before it."""
+        if len(self.runs) > CACHED_WORDS:
+            self.runs.clear()
+        whole, split = set(), {}
+        for word in new:
+            if word.isalpha():
+                whole.add(word)
+            elif word and not word[0].isspace():
+                runs = RUNS.findall(word)
+                if "\n\n" in word or "".join(runs) != word:
+                    whole.add(word)
+                else:
+                    split[word] = runs
+        whole.update(runs[0] for runs in split.values())
+        unknown = [w for w in whole if w not in self.words]
+        self.words.update(zip(unknown, self._packed([f" {w}" for w in unknown]), strict=True))
+        unknown = list({run for runs in split.values() for run in runs[1:]}.difference(self.runs))
+        self.runs.update(zip(unknown, self._packed(unknown), strict=True))
+        for word, (first, *rest) in split.items():
+            self.words[word] = b"".join([self.words[first], *map(self.runs.__getitem__, rest)])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as ``dtype``."""
-        split = [t.split(" ") for t in texts]
-        new = {w for words in split for w in words[1:]}.difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self.words.clear()
-            new = {w for words in split for w in words[1:]}
-        new = [w for w in new if w and not w[0].isspace()]
-        self.words.update(zip(new, self._packed([" " + w for w in new]), strict=True))
-        firsts = self._packed([words[0] for words in split])
+        split = [t.split(" ") for t in texts]
+        firsts = self._packed([words.pop(0) for words in split])
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
+        self._learn({words[i] for words, missing in zip(split, gaps, strict=True) for i in missing})
         out = []
-        for text, first, words in zip(texts, firsts, split, strict=True):
-            try:
-                out.append(first + b"".join(map(self.words.__getitem__, words[1:])))
-            except KeyError:
-                out += self._packed([text])
+        for text, first, words, known, missing in zip(texts, firsts, split, found, gaps, strict=True):
+            for i in missing:
+                known[i] = self.words.get(words[i])
+            # A word that is still unknown belongs to a run of spaces.
+            out += self._packed([text]) if None in known else [first + b"".join(known)]
         return out
 
 

@@ -13,6 +13,7 @@ labelled rows; every text is scored whole.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetwise.llm.common import read_table, split_words, texts_of, with_row_columns
+from sheetwise.session import materialize
 
 TRAINING_ROWS = 12_000  # labelled rows used at most, chosen by a hash of their id
 BEGINNINGS = (4, 5, 6, 8)  # characters of a word that make a feature
@@ -63,33 +65,52 @@ class WordScores(dict):
         return score
 
 
-def telling_features(rows: list[set[bytes]], toxic: np.ndarray) -> list[str]:
-    """Features that stand in toxic rows far more or less often than in others."""
-    counts = (Counter(), Counter())
-    for words, y in zip(rows, toxic, strict=True):
-        counts[int(y)].update({f for w in words for f in word_features(w)})
-    n0, n1 = max(1, int((~toxic).sum())), max(1, int(toxic.sum()))
-    chosen = []
-    for feature in counts[1].keys() | counts[0].keys():
-        a, b = counts[1][feature], counts[0][feature]
-        if a + b < LEAST_DOCUMENTS:
-            continue
-        share = (a + b) / (n0 + n1)
-        error = np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1)) or 1.0
-        if abs(a / n1 - b / n0) >= LEAST_Z * error:
-            chosen.append(feature)
-    return sorted(chosen)
-
-
-def feature_matrix(rows: list[set[bytes]], features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse counts: row, column and value of each feature found in a row."""
+def telling_features(rows: DataFrame) -> list[str]:
+    """Features that stand in toxic rows far more or less often than in others.
+
+    Counted in the tasks over (toxic, text); only the chosen features come back.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = (Counter(), Counter())
+            for text, toxic in zip(texts_of(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
+                counts[toxic].update({f for w in set(split_words(text)) for f in word_features(w)})
+            features = list(counts[0].keys() | counts[1].keys())
+            clean, toxic = ([c[f] for f in features] for c in counts)
+            yield pa.RecordBatch.from_pydict(
+                {"feature": pa.array(features, pa.string()), "clean": pa.array(clean, pa.int64()), "toxic": pa.array(toxic, pa.int64())}
+            )
+
+    n = rows.agg(F.count_if(~F.col("toxic")).alias("clean"), F.count_if("toxic").alias("toxic")).first()
+    clean, toxic = max(1, n.clean), max(1, n.toxic)
+    counts = rows.select("toxic", "text").mapInArrow(count, "feature string, clean bigint, toxic bigint")
+    counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    error = F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
+    differs = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) >= LEAST_Z * error
+    chosen = counts.where((F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) & differs)
+    return sorted(r.feature for r in chosen.select("feature").collect())
+
+
+def feature_matrix(rows: DataFrame, features: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Whether each row is toxic, and its features as sparse counts: row, column, value."""
     column = {f: i for i, f in enumerate(features)}
-    found = []
-    for i, words in enumerate(rows):
-        count = Counter(column[f] for w in words for f in word_features(w) if f in column)
-        found += [(i, j, n) for j, n in count.items()]
-    table = np.array(found, dtype=np.int64).reshape(-1, 3)
-    return table[:, 0], table[:, 1], table[:, 2].astype(float)
+
+    def compute(batch: pa.RecordBatch) -> list[list]:
+        found = [
+            Counter(column[f] for w in set(split_words(t)) for f in word_features(w) if f in column)
+            for t in texts_of(batch.column("text"))
+        ]
+        return [[sorted(c.elements()) for c in found]]
+
+    counted = with_row_columns(rows, [T.StructField("found", T.ArrayType(T.IntegerType()))], compute)
+    table = counted.select("doc_id", "toxic", "found").toArrow().sort_by("doc_id")
+    found = table["found"].combine_chunks()
+    owner = np.repeat(np.arange(len(table)), np.diff(found.offsets.to_numpy()))
+    cells, values = np.unique(owner * (len(features) + 1) + found.flatten().to_numpy(), return_counts=True)
+    row, place = np.divmod(cells, len(features) + 1)
+    return table["toxic"].to_numpy(), (row, place, values.astype(float))
 
 
 def severity_grades(toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -152,16 +173,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ordi
     usable = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null")
-    found = texts.select("toxic", F.col("text").cast("binary").alias("text"), "doc_id").toArrow()
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    toxic = found["toxic"].to_numpy()[order] > 0
-    words = [set(split_words(t)) for t in found["text"].to_pylist()]
-    words = [words[i] for i in order]
-    if not toxic.any():
+    texts = materialize(texts.select("doc_id", (F.col("toxic") > 0).alias("toxic"), "text"), "toxicity-sample")
+    if texts.where("toxic").isEmpty():
         return OrdinalModel({}, (50.0,))
-    features = telling_features(words, toxic)
-    matrix = feature_matrix(words, features)
-    marks = np.bincount(matrix[0], matrix[2], len(words))
+    features = telling_features(texts)
+    toxic, matrix = feature_matrix(texts, features)
+    marks = np.bincount(matrix[0], matrix[2], len(toxic))
     return fit_ordinal(matrix, features, severity_grades(toxic, marks))
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.operators import intervals, manifest
-from sheetwise.plans import analytics, audit, ingest, productivity, quality, reports
+from sheetwise.plans import analytics, audit, ingest, productivity, quality, reports, upkeep
 from sheetwise.schema import WORKLOG_COLUMNS
-from sheetwise.session import is_complete, store_dir
+from sheetwise.session import is_complete, store_dir, write_once
 from sheetwise.sources import interchange_csv
-from sheetwise.sources.tables import input_version, load_tables
+from sheetwise.sources.tables import WORKLOG_INPUTS, input_version, load_tables, read_export_lines, read_withdrawals
 from sheetwise.streaming import refresh, uploads
 
 
@@ -199,6 +199,46 @@ def reconcile_exports_with_worklog(spark, folder):
     )
 
 
+def _exported_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("export_lines", "snapshot_lines")
+    return upkeep.exported_jobs({n: read_export_lines(spark, f"{folder.rstrip('/')}/{n}.parquet") for n in names})
+
+
+def backfill_from_exports(spark, folder):
+    """Jobs that only exports hold; they are also added to the completed work log."""
+    worklog = _numbered_worklog(spark, folder)
+    found = upkeep.missing_jobs(worklog, _exported_jobs(spark, folder))
+    name = f"completed-worklog-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    upkeep.append_jobs(worklog, found, store(spark, folder, name))
+    return found
+
+
+def export_drift_by_field(spark, folder):
+    return upkeep.export_drift_by_field(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
+
+
+# -- upkeep -----------------------------------------------------------------
+
+
+def apply_withdrawals(spark, folder):
+    """The work log without withdrawn files, stored once per state of the inputs."""
+    notices = read_withdrawals(spark, f"{folder.rstrip('/')}/withdrawals.parquet")
+    rest = upkeep.without_withdrawn(_worklog(spark, folder), _tables(spark, folder).workbooks, notices)
+    name = f"active-worklog-{ingest.RULES_VERSION}-{input_version(spark, folder, (*WORKLOG_INPUTS, 'withdrawals'))}"
+    return write_once(rest, store(spark, folder, name), ["ano_planilha"])
+
+
+def clean_worklog(spark, folder):
+    """Store the cleaned work log, replacing an earlier one, and return it."""
+    path = store(spark, folder, "clean_worklog")
+    ingest.replace_table(upkeep.clean_worklog(_worklog(spark, folder)), path)
+    return ingest.read_worklog(spark, path)
+
+
+def upload_version_changes(spark, folder):
+    return upkeep.upload_version_changes(_tables(spark, folder))
+
+
 # -- reports ----------------------------------------------------------------
 
 
@@ -262,6 +302,11 @@ def duration_per_document(spark, folder):
     return reports.duration_per_document(_worklog(spark, folder))
 
 
+def publish_reports(spark, folder):
+    """Load the work log, then write every report from the stored table."""
+    return reports.publish_reports(ingest_workbooks(spark, folder), store(spark, folder, "reports"))
+
+
 # -- productivity and trends ------------------------------------------------
 
 
@@ -323,6 +368,10 @@ def owner_monthly_productivity_by_language(spark, folder):
     )
 
 
+def dashboard_cube(spark, folder):
+    return productivity.dashboard_cube(_worklog(spark, folder))
+
+
 def daily_workload(spark, folder):
     return productivity.daily_workload(_worklog(spark, folder), _tables(spark, folder).workbooks)
 

@@ -114,7 +114,7 @@ def stored_worklog(tables: SourceTables, path: str) -> DataFrame:
     return write_once(number_rows(build_worklog(tables), ID_ORDER, "id"), path, ["ano_planilha"])
 
 
-def _write(worklog: DataFrame, table_path: str) -> None:
+def replace_table(worklog: DataFrame, table_path: str) -> None:
     """Replace the whole table, whatever overwrite mode the session prefers."""
     writer = worklog.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("ano_planilha").parquet(table_path)
@@ -138,7 +138,7 @@ def ingest_workbooks(
     )
     numbered = number_worklog(rows.where(~F.col("doc_error")).drop("doc_error"), stored=True)
     expected = numbered.count()
-    _write(numbered, table_path)
+    replace_table(numbered, table_path)
     if quarantine_path:
         rows.where(F.col("doc_error")).select(
             *S.ROW_KEY, "file_path", "ano_planilha", F.lit(QUARANTINE_REASON).alias("reason")
@@ -188,7 +188,7 @@ def save_worklog_table(
     spark = worklog.sparkSession
     checked = worklog.withColumn("_violations", length_violations(worklog))
     fits = checked.where(F.size("_violations") == 0).select(*WORKLOG_COLUMNS)
-    _write(fits, table_path)
+    replace_table(fits, table_path)
     if quarantine_path:
         checked.where(F.size("_violations") > 0).select(
             "id", *S.ROW_KEY, F.col("_violations").alias("violated_columns")

@@ -260,3 +260,48 @@ def daily_workload(worklog: DataFrame, workbooks: DataFrame) -> DataFrame:
         minutes(F.col("_seconds")).alias("total_minutos"),
         "total_laudas",
     )
+
+
+DASHBOARD_FILTERS = ["ano_planilha", "mes_num", "idioma", "tipo_documento"]
+
+
+def dashboard_cube(worklog: DataFrame) -> DataFrame:
+    """Figures of the reviewed jobs for every choice of year, month, language and
+    document type; ``level`` names the chosen ones.
+
+    Jobs are folded to one row per reference first, so the sixteen levels
+    multiply these rows and not the work log.
+    """
+    per_reference = (
+        reviewed(worklog)
+        .withColumn("_seconds", (F.col("termino") - F.col("inicio")).cast("long"))
+        .groupBy(*DASHBOARD_FILTERS, "referencia")
+        .agg(
+            F.count("*").alias("jobs"),
+            F.sum("laudas").alias("laudas"),
+            F.sum("num_docs").alias("docs"),
+            F.count("_seconds").alias("timed_jobs"),
+            F.sum("_seconds").alias("_seconds"),
+        )
+    )
+    chosen = [F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD_FILTERS]
+    cube = per_reference.cube(*DASHBOARD_FILTERS).agg(
+        F.concat_ws(",", *chosen).alias("level"),
+        F.sum("jobs").alias("jobs"),
+        F.count_distinct("referencia").alias("referencias"),
+        F.sum("laudas").cast(SUM_TYPE).alias("total_laudas"),
+        F.sum("docs").cast("long").alias("total_docs"),
+        F.sum("timed_jobs").alias("timed_jobs"),
+        F.sum("_seconds").alias("_seconds"),
+    )
+    return cube.select(
+        "level",
+        *DASHBOARD_FILTERS,
+        "jobs",
+        "referencias",
+        "total_laudas",
+        "total_docs",
+        "timed_jobs",
+        minutes(F.col("_seconds")).alias("total_minutos"),
+        round_ratio(F.col("_seconds"), 60 * F.col("timed_jobs")).alias("media_minutos"),
+    )

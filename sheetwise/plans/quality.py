@@ -11,7 +11,7 @@ distinct texts.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,18 @@ JOB_KEY = [
 _BLANK_FIELDS = [c for c in JOB_KEY if c not in ("ano_planilha", "mes_aba", "num_docs")]
 
 
-def duplicate_log_entries(worklog: DataFrame) -> DataFrame:
-    """Rows entered more than once (equal on every job field, null = null),
-    blank rows left out; each with the first id and size of its group."""
+def is_blank() -> Column:
+    """Whether a work-log row logs no job at all."""
     blank = F.col("num_docs") == 0
     for column in _BLANK_FIELDS:
         blank = blank & F.col(column).isNull()
-    jobs = worklog.where(~blank)
+    return blank
+
+
+def duplicate_log_entries(worklog: DataFrame) -> DataFrame:
+    """Rows entered more than once (equal on every job field, null = null),
+    blank rows left out; each with the first id and size of its group."""
+    jobs = worklog.where(~is_blank())
     groups = (
         jobs.groupBy(*JOB_KEY)
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
@@ -136,7 +141,7 @@ def reference_activity_pairs(worklog: DataFrame) -> DataFrame:
 
 # -- spelling variants ------------------------------------------------------
 
-def _folding_udf(collapse_spaces: bool):
+def folding_udf(collapse_spaces: bool):
     """Arrow-batched folding UDF.  The function is built inside this factory
     so it is shipped to executors by value, with its imports local."""
 
@@ -165,7 +170,7 @@ def spelling_variants(worklog: DataFrame, column: str, collapse_spaces: bool = F
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    folded = vocabulary.withColumn("folded", _folding_udf(collapse_spaces)(F.col(column)))
+    folded = vocabulary.withColumn("folded", folding_udf(collapse_spaces)(F.col(column)))
     shared = (
         folded.groupBy(F.col("folded").alias("_f"))
         .agg(F.count(F.lit(1)).alias("_spellings"))

@@ -208,3 +208,45 @@ def duration_per_document(worklog: DataFrame) -> DataFrame:
         round_ratio(F.col("_seconds"), F.col("total_docs") * 60).alias("tempo_medio_por_doc"),
         "total_docs",
     ).orderBy(F.desc_nulls_first("tempo_medio_por_doc"), F.asc_nulls_last("tipo_documento"))
+
+
+# -- publishing ---------------------------------------------------------------
+
+# Every report with the column whose sum is its control figure.
+PUBLISHED = [
+    (record_count, "total"),
+    (pages_by_year, "total_laudas"),
+    (top_document_types, "total"),
+    (language_frequency, "total"),
+    (activity_totals, "total"),
+    (activity_by_year, "total"),
+    (activity_by_month, "total"),
+    (busiest_month, "total"),
+    (top_language_by_year, "total"),
+    (busiest_month_by_year, "total"),
+    (top_language_by_month, "total"),
+    (top_document_by_month, "total"),
+    (mean_duration_by_document, "media_minutos"),
+    (slowest_documents, "media_minutos"),
+    (duration_per_document, "tempo_total_minutos"),
+]
+
+
+def publish_reports(worklog: DataFrame, path: str) -> DataFrame:
+    """Write every report below ``path``, replacing earlier ones, and return its
+    row count and control figure, read back from what was written.
+
+    A report has a row per period and vocabulary value at most, so each is one
+    file, which keeps its order.
+    """
+    figures = None
+    for report, measure in PUBLISHED:
+        target = f"{path}/{report.__name__}"
+        report(worklog).coalesce(1).write.mode("overwrite").parquet(target)
+        figure = worklog.sparkSession.read.parquet(target).agg(
+            F.lit(report.__name__).alias("report"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col(measure).cast(SUM_TYPE)).cast(SUM_TYPE).alias("control_total"),
+        )
+        figures = figure if figures is None else figures.unionByName(figure)
+    return figures

@@ -57,6 +57,15 @@ EXPORT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+WITHDRAWALS_SCHEMA = T.StructType(
+    [
+        T.StructField("withdrawal_id", T.LongType()),
+        T.StructField("workbook_id", T.LongType()),
+        T.StructField("withdrawn_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # --------------------------------------------------------------------------
 # The work log
 # --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from sheetwise.schema import (
     EXPORT_LINES_SCHEMA,
     SHEET_ROWS_SCHEMA,
     SHEETS_SCHEMA,
+    WITHDRAWALS_SCHEMA,
     WORKBOOKS_SCHEMA,
 )
 
@@ -39,6 +40,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, EXPORT_LINES_SCHEMA)
 
 
+def read_withdrawals(spark: SparkSession, path: str) -> DataFrame:
+    """Notices that a keeper withdraws an uploaded workbook."""
+    return _read(spark, path, WITHDRAWALS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The raw inputs of one ingestion run."""
@@ -60,9 +66,12 @@ def load_tables(spark: SparkSession, folder: str) -> SourceTables:
     )
 
 
-def input_version(spark: SparkSession, folder: str) -> str:
-    """Changes when a file that feeds the work log does (path, size or time)."""
-    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("workbooks", "sheets", "sheet_rows")]
+WORKLOG_INPUTS = ("workbooks", "sheets", "sheet_rows")
+
+
+def input_version(spark: SparkSession, folder: str, tables: tuple[str, ...] = WORKLOG_INPUTS) -> str:
+    """Changes when a file of the tables does (path, size or time)."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in tables]
     files = spark.read.format("binaryFile").load(paths)
     total = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
     return f"{int(total or 0) % (1 << 64):016x}"

@@ -37,7 +37,7 @@ from sheetwise.session import materialize, work_dir
 SEQUENCE = 2048  # ids in a sequence
 SEQUENCES = 256  # sequences in an Arrow batch
 END_ID = 0  # closes every document
-CACHED_WORDS = 1_500_000  # encoded words that a worker process remembers
+CACHED_WORDS = 300_000  # encoded words that a worker process remembers
 
 
 #: Runs of letters, of signs, and line breaks.  Byte-level BPE never merges across

@@ -30,7 +30,7 @@ BEGINNINGS = (4, 5, 6, 8)  # characters of a word that make a feature
 LEAST_DOCUMENTS = 8  # training rows in which a feature must stand
 LEAST_Z = 6.0  # standard errors by which toxic rows must differ in a feature
 REJECT_FROM = 0.5  # probability of any toxic grade from which a text is rejected
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_features(word: bytes) -> list[str]:

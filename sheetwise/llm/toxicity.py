@@ -27,8 +27,10 @@ from sheetwise.session import materialize
 
 TRAINING_ROWS = 12_000  # labelled rows used at most, chosen by a hash of their id
 BEGINNINGS = (4, 5, 6, 8)  # characters of a word that make a feature
-LEAST_DOCUMENTS = 8  # training rows in which a feature must stand
-LEAST_Z = 6.0  # standard errors by which toxic rows must differ in a feature
+# Low bounds, so that languages with few labels have features too; the penalty of
+# the fit keeps the weights of chance finds small.
+LEAST_DOCUMENTS = 3  # training rows in which a feature must stand
+LEAST_Z = 3.0  # standard errors by which its toxic rows must differ from their expected number
 REJECT_FROM = 0.5  # probability of any toxic grade from which a text is rejected
 REMEMBERED_WORDS = 200_000
 
@@ -66,7 +68,7 @@ class WordScores(dict):
 
 
 def telling_features(rows: DataFrame) -> list[str]:
-    """Features that stand in toxic rows far more or less often than in others.
+    """Features that stand in toxic rows more or less often than chance explains.
 
     Counted in the tasks over (toxic, text); only the chosen features come back.
     """
@@ -86,10 +88,11 @@ def telling_features(rows: DataFrame) -> list[str]:
     clean, toxic = max(1, n.clean), max(1, n.toxic)
     counts = rows.select("toxic", "text").mapInArrow(count, "feature string, clean bigint, toxic bigint")
     counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
-    error = F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
-    differs = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) >= LEAST_Z * error
-    chosen = counts.where((F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) & differs)
+    n_rows, stands = clean + toxic, F.col("clean") + F.col("toxic")
+    error = F.sqrt(stands * (1 - stands / n_rows) * float(clean * toxic)) / n_rows
+    # Half a row less, as counts are whole: a few rows alone would seem to tell too much.
+    differs = F.abs(F.col("toxic") - stands * toxic / n_rows) - 0.5 >= LEAST_Z * error
+    chosen = counts.where((stands >= LEAST_DOCUMENTS) & differs)
     return sorted(r.feature for r in chosen.select("feature").collect())
 
 

@@ -151,6 +151,20 @@ def test_toxic_words_and_their_forms_are_learnt(spark):
     assert toxicity.train(table, labels.where("toxic = 0")).weights == {}
 
 
+def test_toxic_words_of_a_language_with_few_labels_are_learnt(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(500):
+        # Made-up words: one row in ten is of a rare language with an insult of its own.
+        rare, toxic = i % 10 == 0, i % 80 < 10
+        plain = [f"{'r' if rare else 'c'}{rng.randrange(200)}x" for _ in range(40)]
+        rows.append((i, " ".join(plain + ["schelm" if rare else "rogue"] * toxic), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    got = toxicity.score_toxicity(docs(spark, "r1x r2x schelm r3x", "c1x c2x rogue c3x", "r1x r2x r3x", "c1x c2x c3x"), model)
+    assert [r.toxic for r in got.orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def test_results_of_the_document_queries(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     n = spark.read.parquet(f"{folder}/documents.parquet").count()

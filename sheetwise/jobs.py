@@ -459,7 +459,7 @@ def reference_activity_pairs(spark, folder):
 def refresh_worklog_stream(spark, folder):
     """Run the refresh stream over the upload records until caught up and
     return the refreshed table."""
-    stream = uploads.upload_stream(spark, folder, glob="workbooks.parquet")
+    stream = uploads.workbooks_stream(spark, folder)
     table_path = store(spark, folder, "refreshed_worklog")
     query = refresh.start_refresh(
         stream, lambda session: _tables(session, folder), table_path, store(spark, folder, "refresh_state")
@@ -470,7 +470,7 @@ def refresh_worklog_stream(spark, folder):
 
 def uploads_per_day_stream(spark, folder):
     """Run the per-day upload counts until caught up and return them."""
-    stream = uploads.upload_stream(spark, folder, glob="workbooks.parquet")
+    stream = uploads.workbooks_stream(spark, folder)
     output = store(spark, folder, "uploads_per_day")
     for query in uploads.start_uploads_per_day(stream, output, store(spark, folder, "uploads_per_day_state")):
         query.awaitTermination()

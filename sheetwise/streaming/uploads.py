@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwise.schema import WORKBOOKS_SCHEMA
+from sheetwise.session import is_folder
 
 
 def upload_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -28,6 +29,15 @@ def upload_stream(spark: SparkSession, folder: str, glob: str | None = None, max
     return reader.parquet(folder)
 
 
+def workbooks_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the table ``workbooks.parquet``, a single file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/workbooks.parquet"
+    if is_folder(spark, path):
+        return upload_stream(spark, path)
+    # A file stream takes only folders, so a single file is picked by its name.
+    return upload_stream(spark, folder, glob="workbooks.parquet")
+
+
 def daily_totals(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy(F.to_date("uploaded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("uploads"),

@@ -1,9 +1,12 @@
 """Streaming jobs: incremental arrival, stop and restart give the batch result."""
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from sheetwise import jobs
 from sheetwise.plans import ingest
 from sheetwise.schema import WORKBOOKS_SCHEMA
 from sheetwise.sources.tables import load_tables
@@ -108,3 +111,28 @@ def test_file_whose_new_version_has_no_sheets_loses_its_rows(spark, data_dir, tm
     refresh._apply_batch(newer, 1, read, table_path, state)
     left = refresh.read_refreshed(spark, table_path)
     assert left.where(F.col("workbook_id") == one).count() == 0 and left.count() > 0
+
+
+def _copy_tables(data_dir, folder):
+    os.makedirs(folder)
+    for name in ("workbooks", "sheets", "sheet_rows", "export_lines"):
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+
+
+def _assert_streams_give_all(spark, folder):
+    tables = load_tables(spark, folder)
+    got = jobs.refresh_worklog_stream(spark, folder)
+    expected = ingest.build_worklog(tables).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert jobs.uploads_per_day_stream(spark, folder).agg(F.sum("uploads")).first()[0] == tables.workbooks.count()
+
+
+@pytest.mark.parametrize("part_files", [False, True])
+def test_stream_jobs_read_a_file_or_a_folder_of_part_files(spark, data_dir, tmp_path, part_files):
+    folder = str(tmp_path / "tables")
+    _copy_tables(data_dir, folder)
+    if part_files:
+        os.remove(os.path.join(folder, "workbooks.parquet"))
+        whole = load_tables(spark, os.path.join(data_dir, "sf0.001")).workbooks
+        whole.repartition(3).write.parquet(os.path.join(folder, "workbooks.parquet"))
+    _assert_streams_give_all(spark, folder)

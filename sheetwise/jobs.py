@@ -19,7 +19,15 @@ from sheetwise.plans import analytics, audit, ingest, productivity, quality, rep
 from sheetwise.schema import WORKLOG_COLUMNS
 from sheetwise.session import is_complete, store_dir, write_once
 from sheetwise.sources import interchange_csv
-from sheetwise.sources.tables import WORKLOG_INPUTS, input_version, load_tables, read_export_lines, read_withdrawals
+from sheetwise.sources.tables import (
+    WORKLOG_INPUTS,
+    input_files,
+    input_generation,
+    input_version,
+    load_tables,
+    read_export_lines,
+    read_withdrawals,
+)
 from sheetwise.streaming import refresh, uploads
 
 
@@ -456,22 +464,26 @@ def reference_activity_pairs(spark, folder):
 # -- streaming --------------------------------------------------------------
 
 
+def _stream_store(spark: SparkSession, folder: str, name: str, tables: tuple[str, ...]) -> str:
+    """Where a stream keeps its result and state; a new place once known input was rewritten."""
+    record = store(spark, folder, f"{name}/inputs")
+    return store(spark, folder, f"{name}/{input_generation(spark, input_files(spark, folder, tables), record)}")
+
+
 def refresh_worklog_stream(spark, folder):
     """Run the refresh stream over the upload records until caught up and
     return the refreshed table."""
+    place = _stream_store(spark, folder, "refreshed_worklog_stream", WORKLOG_INPUTS)
     stream = uploads.workbooks_stream(spark, folder)
-    table_path = store(spark, folder, "refreshed_worklog")
-    query = refresh.start_refresh(
-        stream, lambda session: _tables(session, folder), table_path, store(spark, folder, "refresh_state")
-    )
+    query = refresh.start_refresh(stream, lambda session: _tables(session, folder), f"{place}/table", f"{place}/state")
     query.awaitTermination()
-    return refresh.read_refreshed(spark, table_path)
+    return refresh.read_refreshed(spark, f"{place}/table")
 
 
 def uploads_per_day_stream(spark, folder):
     """Run the per-day upload counts until caught up and return them."""
+    place = _stream_store(spark, folder, "uploads_per_day_stream", ("workbooks",))
     stream = uploads.workbooks_stream(spark, folder)
-    output = store(spark, folder, "uploads_per_day")
-    for query in uploads.start_uploads_per_day(stream, output, store(spark, folder, "uploads_per_day_state")):
+    for query in uploads.start_uploads_per_day(stream, f"{place}/counts", f"{place}/state"):
         query.awaitTermination()
-    return uploads.read_uploads_per_day(spark, output)
+    return uploads.read_uploads_per_day(spark, f"{place}/counts")

@@ -14,6 +14,7 @@ from sheetwise.schema import (
     WITHDRAWALS_SCHEMA,
     WORKBOOKS_SCHEMA,
 )
+from sheetwise.session import is_complete
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -69,9 +70,34 @@ def load_tables(spark: SparkSession, folder: str) -> SourceTables:
 WORKLOG_INPUTS = ("workbooks", "sheets", "sheet_rows")
 
 
+def input_files(spark: SparkSession, folder: str, tables: tuple[str, ...] = WORKLOG_INPUTS) -> DataFrame:
+    """Path, length and modification time of each file of the tables."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in tables]
+    return spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+
+
 def input_version(spark: SparkSession, folder: str, tables: tuple[str, ...] = WORKLOG_INPUTS) -> str:
     """Changes when a file of the tables does (path, size or time)."""
-    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in tables]
-    files = spark.read.format("binaryFile").load(paths)
+    files = input_files(spark, folder, tables)
     total = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
     return f"{int(total or 0) % (1 << 64):016x}"
+
+
+def input_generation(spark: SparkSession, files: DataFrame, record: str) -> int:
+    """How often known input files were rewritten or removed; added files do not count.
+
+    ``record`` is the table of the files known so far.  Streams never read a known
+    path again, so each generation needs stream state of its own.
+    """
+    generation, new = 0, files
+    if is_complete(spark, record):
+        known = spark.read.parquet(record)
+        generation = known.agg(F.max("generation")).first()[0]
+        known = known.where(F.col("generation") == generation).drop("generation")
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            new = files.join(known, files.columns, "left_anti")
+        else:
+            generation += 1
+    if not new.isEmpty():
+        new.withColumn("generation", F.lit(generation)).write.mode("append").parquet(record)
+    return generation

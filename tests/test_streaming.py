@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetwise import jobs
 from sheetwise.plans import ingest
 from sheetwise.schema import WORKBOOKS_SCHEMA
-from sheetwise.sources.tables import load_tables
+from sheetwise.sources.tables import input_generation, load_tables
 from sheetwise.streaming import refresh, uploads
 
 
@@ -136,3 +136,25 @@ def test_stream_jobs_read_a_file_or_a_folder_of_part_files(spark, data_dir, tmp_
         whole = load_tables(spark, os.path.join(data_dir, "sf0.001")).workbooks
         whole.repartition(3).write.parquet(os.path.join(folder, "workbooks.parquet"))
     _assert_streams_give_all(spark, folder)
+
+
+def test_stream_jobs_notice_a_rewritten_file(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "tables")
+    _copy_tables(data_dir, folder)
+    path = os.path.join(folder, "workbooks.parquet")
+    whole = load_tables(spark, os.path.join(data_dir, "sf0.001")).workbooks
+    middle = whole.agg(F.percentile_approx("workbook_id", 0.5)).first()[0]
+    whole.where(F.col("workbook_id") <= middle).toPandas().to_parquet(path, coerce_timestamps="us")
+    _assert_streams_give_all(spark, folder)
+    shutil.copyfile(os.path.join(data_dir, "sf0.001", "workbooks.parquet"), path)
+    _assert_streams_give_all(spark, folder)
+
+
+def test_added_files_keep_the_generation_and_rewritten_ones_start_another(spark, tmp_path):
+    record = str(tmp_path / "record")
+
+    def generation(*files):
+        return input_generation(spark, spark.createDataFrame(files, "path string, length bigint"), record)
+
+    assert [generation(("a", 1)), generation(("a", 1), ("b", 1)), generation(("a", 1), ("b", 1))] == [0, 0, 0]
+    assert [generation(("a", 1), ("b", 2)), generation(("a", 1), ("b", 2)), generation(("a", 1))] == [1, 1, 2]

@@ -13,11 +13,13 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetwise.llm.common import read_table, sorted_ids_digest, split_words, texts_of, with_row_columns
+from sheetwise.session import materialize
 
 WINDOW = 10  # words of an item that count as a leak when they stand in a document
 MAX_COVERAGE = 0.5  # share of leaked words from which a document is dropped whole
@@ -143,10 +145,9 @@ def merge_spans(spans: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _each_block(docs: DataFrame, items: DataFrame, window: int, item_id: str, text: str, one_block) -> DataFrame:
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    blocks = (broadcast(SuffixAutomaton(b, window)) for b in item_blocks(items, item_id, text))
-    return reduce(one_block, blocks, docs)
+def _automata(items: DataFrame, window: int, item_id: str, text: str) -> list[Broadcast]:
+    broadcast = items.sparkSession.sparkContext.broadcast
+    return [broadcast(SuffixAutomaton(b, window)) for b in item_blocks(items, item_id, text)]
 
 
 def find_overlaps(
@@ -160,7 +161,10 @@ def find_overlaps(
     Repeated rows are judged alike; repeated items count once per id; input
     columns called like a result are replaced.
     """
-    id_type = items.schema[item_id].dataType
+    return _with_overlaps(docs, _automata(items, window, item_id, text), items.schema[item_id].dataType, text)
+
+
+def _with_overlaps(docs: DataFrame, automata: list[Broadcast], id_type: T.DataType, text: str) -> DataFrame:
     fields = [
         T.StructField("n_words", T.LongType()),
         T.StructField("leaked_spans", T.ArrayType(T.ArrayType(T.LongType()))),
@@ -183,7 +187,7 @@ def find_overlaps(
 
         return with_row_columns(found, fields, compute)
 
-    return _each_block(nothing, items, window, item_id, text, one_block)
+    return reduce(one_block, automata, nothing)
 
 
 def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
@@ -211,29 +215,55 @@ def decontaminate(
     close up to one.  Clean rows, null and empty texts pass unchanged.
     """
     names = docs.columns
-
-    def one_block(rest: DataFrame, automaton) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                texts, keep = batch.column(text).cast(pa.binary()).to_pylist(), []
-                for i, doc in enumerate(texts):
-                    words = split_words(doc or b"")
-                    n, leaked = len(words), 0
-                    while spans := automaton.value.overlaps(words)[0]:
-                        leaked += sum(last - first + 1 for first, last in spans)
-                        doc = cut_words(doc, spans)
-                        words = split_words(doc)
-                    texts[i] = doc
-                    keep.append(leaked <= max_coverage * n)
-                columns = [
-                    pa.array(texts, pa.binary()).cast(pa.string()) if name == text else batch.column(name)
-                    for name in names
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep, pa.bool_()))
-
-        return rest.mapInArrow(run, docs.schema)
-
-    return _each_block(docs, items, window, item_id, text, one_block)
+    automata = _automata(items, window, item_id, text)
+    if len(automata) > 1:
+        return _decontaminate_by_blocks(docs, automata, max_coverage, items.schema[item_id].dataType, text)
+    automaton = automata[0]
+
+    def run(batches):
+        for batch in batches:
+            texts, keep = batch.column(text).cast(pa.binary()).to_pylist(), []
+            for i, doc in enumerate(texts):
+                words = split_words(doc or b"")
+                n, leaked = len(words), 0
+                while spans := automaton.value.overlaps(words)[0]:
+                    leaked += sum(last - first + 1 for first, last in spans)
+                    doc = cut_words(doc, spans)
+                    words = split_words(doc)
+                texts[i] = doc
+                keep.append(leaked <= max_coverage * n)
+            columns = [
+                pa.array(texts, pa.binary()).cast(pa.string()) if name == text else batch.column(name)
+                for name in names
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _decontaminate_by_blocks(
+    docs: DataFrame, automata: list[Broadcast], max_coverage: float, id_type: T.DataType, text: str
+) -> DataFrame:
+    """Cut what any block finds at once, and search the cut texts in all blocks again."""
+
+    def cut(batch: pa.RecordBatch) -> list[list]:
+        spans = batch.column("leaked_spans").to_pylist()
+        return [[cut_words(t, s).decode() for t, s in zip(texts_of(batch.column(text)), spans, strict=True)]]
+
+    # The other columns go into one, so that no result replaces them.
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    packed = F.struct(F.lit(None).cast("int").alias("_"), *others).alias("other_columns")
+    rest = docs.select(packed, text, F.lit(None).cast("long").alias("all_words"), F.lit(0).cast("long").alias("cut_words"))
+    columns, finished = rest.columns, []
+    while not finished or not rest.isEmpty():
+        found = materialize(_with_overlaps(rest, automata, id_type, text), "leaked-passages")
+        found = found.withColumn("all_words", F.coalesce("all_words", "n_words"))
+        finished.append(found.where(F.size("leaked_spans") == 0).select(columns))
+        n_leaked = F.aggregate("leaked_spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0] + 1)
+        leaky = found.where(F.size("leaked_spans") > 0).withColumn("cut_words", F.col("cut_words") + n_leaked)
+        rest = with_row_columns(leaky, [T.StructField(text, T.StringType())], cut).select(columns)
+    kept = reduce(DataFrame.union, finished).where(F.col("cut_words") <= max_coverage * F.col("all_words"))
+    return kept.select(*(F.col(c) if c == text else F.col("other_columns")[c].alias(c) for c in docs.columns))
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

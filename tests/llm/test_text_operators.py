@@ -130,6 +130,23 @@ def test_languages_are_learnt(spark):
     assert all(0 <= r.score <= 1 for r in got) and got[0].sure and not got[2].sure
 
 
+def test_leaks_from_several_blocks_of_items_count_together(spark, monkeypatch):
+    a, b, rest = ([f"{c}{i}" for i in range(n)] for c, n in (("a", 12), ("b", 12), ("r", 60)))
+    items = spark.createDataFrame([(1, " ".join(a)), (2, " ".join(b))], "item_id int, text string").coalesce(1)
+    table = docs(
+        spark,
+        " ".join(a + rest[:16] + b),  # 30 % from each item
+        " ".join(a[:6] + b + a[6:] + rest),  # the first item closes up once the second is cut
+        " ".join(rest),
+        None,
+    )
+    whole = decontamination.decontaminate(table, items).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 15)
+    cut = decontamination.decontaminate(table, items)
+    assert cut.columns == table.columns and cut.orderBy("doc_id").collect() == whole
+    assert [(r.doc_id, (r.text or "").split(), r.n_words) for r in whole] == [(1, rest, "x"), (2, rest, "x"), (3, [], "x")]
+
+
 def test_toxic_words_and_their_forms_are_learnt(spark):
     rng = random.Random(7)
     plain = [f"w{i}x" for i in range(300)]

@@ -19,7 +19,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain, islice
 
 import numpy as np
@@ -31,86 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sheetwise.llm.common import read_table
+from sheetwise.llm.common import pieces, read_table
+from sheetwise.llm.word_tokens import byte_level_encoder
 from sheetwise.session import materialize, work_dir
 
 SEQUENCE = 2048  # ids in a sequence
 SEQUENCES = 256  # sequences in an Arrow batch
 END_ID = 0  # closes every document
-CACHED_WORDS = 300_000  # encoded words that a worker process remembers
-
-
-#: Runs of letters, of signs, and line breaks.  Byte-level BPE never merges across
-#: their boundaries.  Apostrophes are left out, as "'s" and the like stay whole.
-RUNS = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-`{-~]+|\n")
-
-
-class WordTokenizer:
-    """Byte-level BPE that remembers the ids of words and of their runs.
-
-    Such a tokenizer never merges across the boundary before a space that
-    follows and precedes other characters, so a text may be encoded word by word.
-    A text with runs of spaces is encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words, each with the space before it."""
-        if len(self.runs) > CACHED_WORDS:
-            self.runs.clear()
-        whole, split = set(), {}
-        for word in new:
-            if word.isalpha():
-                whole.add(word)
-            elif word and not word[0].isspace():
-                runs = RUNS.findall(word)
-                if "\n\n" in word or "".join(runs) != word:
-                    whole.add(word)
-                else:
-                    split[word] = runs
-        whole.update(runs[0] for runs in split.values())
-        unknown = [w for w in whole if w not in self.words]
-        self.words.update(zip(unknown, self._packed([f" {w}" for w in unknown]), strict=True))
-        unknown = list({run for runs in split.values() for run in runs[1:]}.difference(self.runs))
-        self.runs.update(zip(unknown, self._packed(unknown), strict=True))
-        for word, (first, *rest) in split.items():
-            self.words[word] = b"".join([self.words[first], *map(self.runs.__getitem__, rest)])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as ``dtype``."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        split = [t.split(" ") for t in texts]
-        firsts = self._packed([words.pop(0) for words in split])
-        found = [list(map(self.words.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(known) if ids is None] for known in found]
-        self._learn({words[i] for words, missing in zip(split, gaps, strict=True) for i in missing})
-        out = []
-        for text, first, words, known, missing in zip(texts, firsts, split, found, gaps, strict=True):
-            for i in missing:
-                known[i] = self.words.get(words[i])
-            # A word that is still unknown belongs to a run of spaces.
-            out += self._packed([text]) if None in known else [first + b"".join(known)]
-        return out
-
-
-@cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that later tasks find its words."""
-    return WordTokenizer(path)
+PIECE_BYTES = 16 << 20  # text encoded at once
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -178,8 +105,8 @@ def write_token_files(
         first = next(batches, None)
         if first is None:
             return
-        words = word_tokenizer(tokenizer)
-        end = np.array([end_id], words.dtype).tobytes()
+        words = byte_level_encoder(tokenizer)
+        dtype = np.dtype("<u2" if len(words.token_bytes) <= 1 << 16 else "<u4")
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         part, n_docs = TaskContext.get().partitionId(), 0
@@ -190,15 +117,13 @@ def write_token_files(
             system.open_output_stream(f"{root}/{name}.docs.arrow") as docs_file,
             pa.ipc.new_file(docs_file, index_schema) as index,
         ):
-            writer = SequenceWriter(ids_file, words.dtype, length)
+            writer = SequenceWriter(ids_file, dtype, length)
             for batch in chain([first], batches):
-                for start in range(0, batch.num_rows, 500):
-                    rows = batch.slice(start, 500)
-                    packed = [p + end for p in words.encode([t or "" for t in rows.column(1).to_pylist()])]
-                    for p in packed:
-                        writer.write(p)
-                    sizes = pa.array([len(p) // words.dtype.itemsize for p in packed], pa.int64())
-                    index.write_batch(pa.record_batch([rows.column(0), sizes], schema=index_schema))
+                for rows in pieces(batch, text, PIECE_BYTES):
+                    ids, sizes = words.encode(rows.column(text))
+                    writer.write(np.insert(ids, np.cumsum(sizes), end_id).astype(dtype).tobytes())
+                    sizes = pa.array(sizes + 1, pa.int64())
+                    index.write_batch(pa.record_batch([rows.column(doc_id), sizes], schema=index_schema))
                     n_docs += rows.num_rows
             writer.close()
         yield pa.RecordBatch.from_pydict(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetwise.llm.common import read_table, split_words, texts_of, with_row_columns
+from sheetwise.llm.common import pieces, read_table, split_words, texts_of, with_row_columns
 from sheetwise.session import materialize
 
 TRAINING_ROWS = 12_000  # labelled rows used at most, chosen by a hash of their id
@@ -74,7 +74,7 @@ def telling_features(rows: DataFrame) -> list[str]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for b in batches for piece in pieces(b, "text")):
             counts = (Counter(), Counter())
             for text, toxic in zip(texts_of(batch.column("text")), batch.column("toxic").to_pylist(), strict=True):
                 counts[toxic].update({f for w in set(split_words(text)) for f in word_features(w)})

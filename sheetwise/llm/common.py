@@ -40,12 +40,17 @@ def texts_of(column: pa.Array) -> list[bytes]:
 
 
 def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of a piece stay near ``most_bytes``.
+    """Cut a batch so that the texts (or lists of numbers) of a piece stay near ``most_bytes``.
 
     A single longer text makes a piece of its own, so temporary arrays are
     bounded by the longest text and not by the batch.
     """
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.bit_width // 8)
+    else:
+        sizes = pc.binary_length(values)
+    sizes = sizes.fill_null(0).to_pylist()
     start = total = 0
     for i, size in enumerate(sizes):
         if total and total + size > most_bytes:
@@ -57,12 +62,16 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
 
 
 def with_row_columns(
-    df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list[list]]
+    df: DataFrame,
+    fields: list[T.StructField],
+    compute: Callable[[pa.RecordBatch], list[list]],
+    cut: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Add columns computed from whole Arrow batches.
 
     ``compute`` returns one list of values per field.  As with ``withColumn``,
-    an input column of the same name (in any case) is replaced.
+    an input column of the same name (in any case) is replaced.  With ``cut``, a
+    column and a number of bytes, it gets a batch in :func:`pieces`.
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
@@ -71,7 +80,7 @@ def with_row_columns(
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if cut is None else (piece for b in batches for piece in pieces(b, *cut)):
             made = [pa.array(v, type=f.type) for v, f in zip(compute(batch), arrow, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), *made], names=[*names, *arrow.names]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes], specials=()):
         self.encode_texts = encode
         self.token_bytes = token_bytes
+        self.lengths = np.array([len(t) for t in token_bytes])
         self.opens_word = np.array([t.startswith(b" ") for t in token_bytes])
         self.uncut = "|".join([TOUCHING_SPACES, *map(re.escape, specials)])
 
@@ -98,10 +100,11 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+@cache
 def byte_level_encoder(path: str, special_text: bool = True) -> WordEncoder:
     """Byte-level BPE from a ``tokenizers`` file.
 
-    With ``special_text``, the strings of special tokens in a text become these
+    Loaded once in each worker.  With ``special_text``, the strings of special tokens in a text become these
     tokens; otherwise they are ordinary text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -121,6 +124,7 @@ def byte_level_encoder(path: str, special_text: bool = True) -> WordEncoder:
     return WordEncoder(encode, token_bytes, sorted(added) if special_text else ())
 
 
+@cache
 def piece_encoder(path: str) -> WordEncoder:
     """A ``sentencepiece`` model that puts a space before each text.
 

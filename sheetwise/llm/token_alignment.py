@@ -5,6 +5,9 @@ document look up which token of the other side covers the start of each token.
 Their union holds every overlapping pair, as in each pair one token starts
 inside the other or with it.  Overlapping tokens that end together close a group:
 the smallest runs of tokens on both sides that stand for the same bytes.
+
+Both tokenizers cut before a space between two words, so a text is merged as its
+words, each distinct one once in a batch.
 """
 
 from __future__ import annotations
@@ -20,43 +23,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetwise.llm.common import pieces, read_table, with_row_columns
-from sheetwise.llm.word_tokens import WordEncoder, byte_level_encoder, piece_encoder
+from sheetwise.llm.common import read_table, with_row_columns
+from sheetwise.llm.word_tokens import WordEncoder, byte_level_encoder, distinct_words, piece_encoder, sums_by_text, take_ranges
 from sheetwise.session import materialize
 
-PIECE_BYTES = 4 << 20  # text aligned at once
+PIECE_BYTES = 8 << 20  # text aligned at once
 
-LISTS = ["first_ids", "second_ids", "first_in_group", "second_in_group"]
-OVERLAPS = ["first_overlaps", "second_overlaps"]
-INTS = T.ArrayType(T.IntegerType(), False)
 
+def bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where runs of these sizes begin, and where the last one ends."""
+    return np.r_[0, np.cumsum(sizes)]
 
-def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+
+def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """The values cut into lists of the given sizes."""
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values, pa.int32()))
+    return pa.ListArray.from_arrays(bounds(sizes).astype(np.int32), pa.array(values, kind))
 
 
-def joined(table: pa.Array, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
-    """The table's entries for all ids in one buffer, and where each begins (and the last one ends)."""
-    taken = table.take(pa.array(ids))
-    return memoryview(taken.buffers()[2] or b""), np.frombuffer(taken.buffers()[1], np.int64, len(ids) + 1)
+def joined(table: pa.Array, numbers: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """The numbered entries of a table of texts in one buffer, and their bounds in it."""
+    taken = table.take(pa.array(numbers))
+    return memoryview(taken.buffers()[2] or b""), np.frombuffer(taken.buffers()[1], np.int64, len(numbers) + 1)
 
 
-def faithful(encoder: WordEncoder, ids: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> np.ndarray:
+def faithful(encoder: WordEncoder, ids: np.ndarray, sizes: np.ndarray, texts: list[str]) -> np.ndarray:
     """Which texts are exactly the joined bytes of their tokens."""
-    data, places = joined(pa.array(encoder.token_bytes, pa.large_binary()), ids)
-    ends = places[np.r_[0, np.cumsum(sizes)]]
-    whole = texts.cast(pa.binary())
-    return np.array([data[a:b] == t.as_buffer() for a, b, t in zip(ends, ends[1:], whole, strict=False)], bool)
+    data, places = joined(encoder.token_bytes, ids)
+    ends = places[bounds(sizes)].tolist()
+    data = bytes(data)
+    return np.array([data[a:b] == t.encode() for a, b, t in zip(ends, ends[1:], texts, strict=False)], bool)
 
 
-def overlaps(tokens: tuple[pd.DataFrame, pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+def overlaps(first: pd.DataFrame, second: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the overlapping tokens of both sides, pair by pair in text order.
 
     Each frame lists one side's tokens with ``doc``, ``start`` and their number
     in a column named for the side.  Starts rise through the whole frame.
     """
-    first, second = tokens
     covering = pd.merge_asof(first, second, on="start", by="doc")["second"].to_numpy()
     covered = pd.merge_asof(second, first, on="start", by="doc")["first"].to_numpy()
     later = np.flatnonzero(second["start"].to_numpy() != first["start"].to_numpy()[covered])  # the others are known
@@ -66,120 +69,167 @@ def overlaps(tokens: tuple[pd.DataFrame, pd.DataFrame]) -> tuple[np.ndarray, np.
     return np.divmod(codes, n)
 
 
+class Alignment:
+    """The aligned tokens of a batch of texts, per distinct word.
+
+    ``ids`` and ``sizes`` hold the tokens of each side in a row and how many each
+    word has, ``pairs`` the overlapping ones and ``n_pairs`` how many each word
+    has; ``last`` marks the pairs that close a group.
+    """
+
+    def __init__(self, texts: pa.Array, encoders: tuple[WordEncoder, WordEncoder]):
+        texts = texts.fill_null("")
+        spaced = pc.binary_join_element_wise(" ", texts, "")
+        self.words = words = distinct_words(spaced, "|".join(e.uncut for e in encoders))
+        written = [*(f" {w}" for w in words.spaced), *words.others]
+        found = [e.encode_words(words) for e in encoders]
+        changed = np.zeros(len(written), bool)
+        for encoder, tokens in zip(encoders, found, strict=True):
+            changed |= ~faithful(encoder, *tokens, written)
+        empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
+        self.usable = (sums_by_text(changed.astype(np.int64), words) == 0) & ~empty
+        self.ids = [ids[np.repeat(~changed, sizes)] for ids, sizes in found]
+        self.sizes = [np.where(changed, 0, sizes) for _, sizes in found]
+
+        ends = [np.cumsum(e.lengths[ids]) for e, ids in zip(encoders, self.ids, strict=True)]
+        self.owners = [np.repeat(np.arange(len(written)), sizes) for sizes in self.sizes]
+        frames = [
+            pd.DataFrame({"doc": owner, "start": np.r_[0, end[:-1]][: len(end)], side: np.arange(len(end))})
+            for side, owner, end in zip(("first", "second"), self.owners, ends, strict=True)
+        ]
+        self.pairs = overlaps(*frames)
+        self.last = ends[0][self.pairs[0]] == ends[1][self.pairs[1]]
+        self.n_pairs = self.per_word(self.pairs[0])
+        self.ends = [p[self.last] for p in self.pairs]
+        self.n_groups = self.per_word(self.ends[0])
+
+    def per_word(self, first_tokens: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners[0][first_tokens], minlength=len(self.sizes[0]))
+
+    def count(self, sizes: np.ndarray) -> np.ndarray:
+        """Per text the sum over its words; nothing for texts that can't be aligned."""
+        return np.where(self.usable, sums_by_text(sizes, self.words), 0)
+
+    def spread(self, values: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.int32()) -> pa.ListArray:
+        """Per text the values of its words, one word after the other."""
+        place = self.words.place
+        shown = np.repeat(self.usable, np.diff(self.words.first, append=len(place)))
+        place = place[shown]
+        return lists(take_ranges(values, (np.cumsum(sizes) - sizes)[place], sizes[place]), self.count(sizes), kind)
+
+    def places(self, side: int) -> pa.ListArray:
+        """Per text the places of its overlapping tokens of one side."""
+        before = np.cumsum(self.sizes[side]) - self.sizes[side]
+        in_word = self.pairs[side] - np.repeat(before, self.n_pairs)
+        words, spread = self.words, self.spread(in_word, self.n_pairs)
+        earlier = np.cumsum(self.sizes[side][words.place]) - self.sizes[side][words.place]
+        spans = np.diff(words.first, append=len(words.place))
+        earlier -= np.repeat(earlier[words.first], spans)
+        shown = np.repeat(self.usable, spans)
+        shift = np.repeat(earlier[shown], self.n_pairs[words.place[shown]])
+        return lists(spread.values.to_numpy() + shift, self.count(self.n_pairs), pa.int32())
+
+    def written_groups(self) -> pa.Array:
+        """Each word's groups, written like ``1,2|7;3|8,9;``."""
+        sizes = [np.diff(e, prepend=-1) for e in self.ends]
+        before = np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])  # tokens of the other side so far
+        n = 1 + max(int(ids.max(initial=0)) for ids in self.ids)
+        labels = pa.array([f"{i}{end}" for end in ",|;" for i in range(n)], pa.large_string())
+        order = np.empty(len(self.ids[0]) + len(self.ids[1]), np.int64)
+        for side in (0, 1):
+            label = self.ids[side].astype(np.int64)
+            label[self.ends[side]] += n * (side + 1)
+            order[np.arange(len(label)) + np.repeat(before[side], sizes[side])] = label
+        data, places = joined(labels, order)
+        ends = places[bounds(self.sizes[0] + self.sizes[1])]
+        return pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data))
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups, written without the last semicolon."""
+        data, places = joined(self.written_groups(), self.words.place)
+        spans = zip(places[self.words.first], places[np.r_[self.words.first[1:], len(places) - 1]], self.usable, strict=True)
+        return [hashlib.sha256(data[a : b - 1]).hexdigest() if ok else "" for a, b, ok in spans]
+
+
+def _encoders(first: str, second: str) -> tuple[WordEncoder, WordEncoder]:
+    return byte_level_encoder(first, special_text=False), piece_encoder(second)
+
+
+INTS = T.ArrayType(T.IntegerType(), False)
+
+
 def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:
-    """``docs`` with the tokens of each text by both tokenizers, and their groups.
+    """``docs`` with the tokens of each text by both tokenizers, and how they match.
 
     ``first`` is a byte-level ``tokenizers`` file, ``second`` a ``sentencepiece``
     model; all executors must be able to read them.  Both see the text with a space
-    before it.  Results: ``first_ids`` and ``second_ids``; ``first_in_group`` and
-    ``second_in_group``, how many tokens of each side each group holds;
-    ``first_overlaps`` and ``second_overlaps``, the places (from 0) of overlapping
-    tokens, pair by pair.
+    before it.  Results: ``first_ids`` and ``second_ids``; ``first_overlaps`` and
+    ``second_overlaps``, the places (from 0) of overlapping tokens, pair by pair;
+    ``first_in_group`` and ``second_in_group``, how many tokens of each side each
+    group holds.
 
     Null and empty texts, and those that a tokenizer changes, have empty lists.
     Repeated rows get the same result; input columns called like a result are
     replaced.
     """
+    names = [f"{side}_{what}" for what in ("ids", "overlaps", "in_group") for side in ("first", "second")]
+
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        both = byte_level_encoder(first, special_text=False), piece_encoder(second)
-        texts = batch.column(text).fill_null("")
-        spaced = pc.binary_join_element_wise(" ", texts, "")
-        found = [e.encode(spaced) for e in both]
-        usable = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
-        for encoder, (ids, sizes) in zip(both, found, strict=True):
-            usable = usable & faithful(encoder, ids, sizes, spaced)
-        found = [(ids[np.repeat(usable, sizes)], np.where(usable, sizes, 0)) for ids, sizes in found]
-
-        docs_of, starts, ends = [], [], []
-        for encoder, (ids, sizes) in zip(both, found, strict=True):
-            ends.append(np.cumsum(encoder.lengths[ids]))
-            starts.append(ends[-1] - encoder.lengths[ids])
-            docs_of.append(np.repeat(np.arange(len(sizes)), sizes))
-        frames = tuple(
-            pd.DataFrame({"doc": d, "start": s, side: np.arange(len(s))})
-            for side, d, s in zip(("first", "second"), docs_of, starts, strict=True)
-        )
-        pairs = overlaps(frames)
-        last = ends[0][pairs[0]] == ends[1][pairs[1]]
-        pair_docs, group_docs = docs_of[0][pairs[0]], docs_of[0][pairs[0][last]]
-        count = lambda owners: np.bincount(owners, minlength=batch.num_rows)
-        out = [lists(ids, sizes) for ids, sizes in found]
-        out += [lists(np.diff(p[last], prepend=-1), count(group_docs)) for p in pairs]
-        before = [np.cumsum(sizes) - sizes for _, sizes in found]
-        return out + [lists(p - b[pair_docs], count(pair_docs)) for p, b in zip(pairs, before, strict=True)]
-
-    return with_row_columns(docs, [T.StructField(n, INTS) for n in LISTS + OVERLAPS], compute, (text, PIECE_BYTES))
-
-
-def group_ends(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Per side the ids and the group sizes of a batch in a row, and each document's number of groups."""
-    ids = [batch.column(f"{s}_ids").flatten().to_numpy() for s in ("first", "second")]
-    sizes = [batch.column(f"{s}_in_group").flatten().to_numpy().astype(np.int64) for s in ("first", "second")]
-    return ids, sizes, pc.list_value_length(batch.column("first_in_group")).to_numpy()
-
-
-def linked_pairs(ids: list[np.ndarray], sizes: list[np.ndarray]) -> np.ndarray:
-    """The two tokens that end each group, as one number: second id in the high half."""
-    first, second = (i[np.cumsum(s) - 1].astype(np.int64) for i, s in zip(ids, sizes, strict=True))
-    return second << 32 | first
+        found = Alignment(batch.column(text), _encoders(first, second))
+        return [
+            *map(found.spread, found.ids, found.sizes),
+            *map(found.places, (0, 1)),
+            *(found.spread(np.diff(e, prepend=-1), found.n_groups) for e in found.ends),
+        ]
 
+    return with_row_columns(docs, [T.StructField(n, INTS) for n in names], compute, (text, PIECE_BYTES))
 
-def pair_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each pair of ids ends a group, over all documents, in order of the pairs.
 
-    Of two tokens that end together, one is the end of the other.  So the number
-    of pairs is bounded by the bytes of both vocabularies, whatever the corpus.
-    """
+def summarize_alignment(docs: DataFrame, first: str, second: str, text: str = "text") -> DataFrame:
+    """``docs`` with counts and a digest of each text's groups instead of its tokens.
 
-    def count(batches):
-        for batch in (piece for b in batches for piece in pieces(b, "first_ids", PIECE_BYTES)):
-            pairs, n = np.unique(linked_pairs(*group_ends(batch)[:2]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    counts = aligned.select(LISTS).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = counts.toArrow().sort_by("pair")
-    return table["pair"].to_numpy(), table["n"].to_numpy()
+    As :func:`align_tokens`; ``text`` is left out.  A link is a pair of tokens that
+    end together.  ``n_best`` counts the links that are the most frequent one of
+    their second token in all documents, ``count_sum`` adds up the frequencies of
+    a document's links.
+    """
+    numbers = [T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups", "n_links")]
+    digest = T.StructField("groups_sha256", T.StringType())
+    links = T.StructField("links", T.ArrayType(T.LongType(), False))
+
+    def align(batch: pa.RecordBatch) -> list:
+        found = Alignment(batch.column(text), _encoders(first, second))
+        ends = [ids[e].astype(np.int64) for ids, e in zip(found.ids, found.ends, strict=True)]
+        linked = found.spread(ends[1] << 32 | ends[0], found.n_groups, pa.int64())
+        n_groups = found.count(found.n_groups)
+        return [*map(found.count, found.sizes), n_groups, n_groups, found.digests(), linked]
+
+    aligned = with_row_columns(docs, [*numbers, digest, links], align, (text, PIECE_BYTES)).drop(text)
+    aligned = materialize(aligned, "aligned-tokens")
+    pairs, counts = pair_counts(aligned)
+    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+    highest = np.maximum.reduceat(counts, starts) if len(pairs) else counts
+    best = (counts == np.repeat(highest, np.diff(starts, append=len(pairs)))).astype(np.int64)
 
+    def look_up(batch: pa.RecordBatch) -> list[np.ndarray]:
+        column = batch.column("links")
+        place = np.searchsorted(pairs, column.flatten().to_numpy())
+        ends = bounds(pc.list_value_length(column).to_numpy())
+        return [np.diff(bounds(x[place])[ends]) for x in (best, counts)]
 
-def group_digests(ids: list[np.ndarray], sizes: list[np.ndarray], n_groups: np.ndarray, labels: pa.Array) -> list[str]:
-    """SHA-256 of each document's groups, written like ``1,2|7;3|8,9``."""
-    n_labels = len(labels) // 3
-    before = np.cumsum(sizes[1]) - sizes[1], np.cumsum(sizes[0])  # tokens of the other side so far
-    written = np.empty(len(ids[0]) + len(ids[1]), np.int64)
-    for side in (0, 1):
-        label = ids[side].astype(np.int64)
-        label[np.cumsum(sizes[side]) - 1] += n_labels * (side + 1)
-        written[np.arange(len(label)) + np.repeat(before[side], sizes[side])] = label
-    data, places = joined(labels, written)
-    ends = places[np.r_[0, np.cumsum(sizes[0] + sizes[1])][np.r_[0, np.cumsum(n_groups)]]]
-    return [hashlib.sha256(data[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:], strict=False)]
+    sums = [T.StructField(n, T.LongType()) for n in ("n_best", "count_sum")]
+    return with_row_columns(aligned, sums, look_up, ("links", PIECE_BYTES)).drop("links")
 
 
-def summarize_alignment(aligned: DataFrame) -> DataFrame:
-    """Counts and a digest of each document's groups instead of its lists.
+def pair_counts(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each pair of ids is linked in all documents, in order of the pairs.
 
-    A link is a pair of tokens that end together; ``n_best`` counts those that are
-    the most frequent link of their second token in all documents, ``count_sum``
-    adds up the frequencies of a document's links.
+    Of two tokens that end together, one is the end of the other.  So the number
+    of pairs is bounded by the bytes of both vocabularies, whatever the corpus.
     """
-    pairs, counts = pair_counts(aligned)
-    ends = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
-    best = np.repeat(np.maximum.reduceat(counts, ends), np.diff(ends, append=len(pairs))) if len(pairs) else counts
-    best = (counts == best).astype(np.int64)
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    fields = [*(T.StructField(n, T.LongType()) for n in numbers), T.StructField("groups_sha256", T.StringType())]
-
-    def compute(batch: pa.RecordBatch) -> list:
-        ids, sizes, n_groups = group_ends(batch)
-        labels = pa.array([f"{i}{end}" for end in ",|;" for i in range(1 + max(i.max(initial=0) for i in ids))], pa.large_string())
-        place = np.searchsorted(pairs, linked_pairs(ids, sizes))
-        bounds = np.r_[0, np.cumsum(n_groups)]
-        sums = [np.diff(np.r_[0, np.cumsum(x[place])][bounds]) for x in (best, counts)]
-        n_tokens = [pc.list_value_length(batch.column(f"{s}_ids")) for s in ("first", "second")]
-        return [*(n.cast(pa.int64()) for n in n_tokens), n_groups, n_groups, *sums, group_digests(ids, sizes, n_groups, labels)]
-
-    found = with_row_columns(aligned, fields, compute, ("first_ids", PIECE_BYTES))
-    return found.select([c for c in found.columns if c not in LISTS + OVERLAPS])
+    counts = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    table = counts.toArrow().sort_by("pair")
+    return table["pair"].to_numpy(), table["n"].to_numpy()
 
 
 def document_alignments(
@@ -187,5 +237,4 @@ def document_alignments(
 ) -> DataFrame:
     """How two vocabularies in the folder TOKENIZER_DIR cut every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (first, second))
-    return summarize_alignment(materialize(align_tokens(docs, *paths).select("doc_id", *LISTS), "aligned-tokens"))
+    return summarize_alignment(docs, *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (first, second)))

@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,35 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+@dataclass(frozen=True)
+class Words:
+    """Texts as numbers of distinct strings, which joined in order give the texts."""
+
+    spaced: list[str]  # words that follow a space, without it
+    others: list[str]  # beginnings of texts, and texts that must stay whole; numbered after the words
+    place: np.ndarray  # the number of each string of each text
+    first: np.ndarray  # where in ``place`` each text begins
+
+
+def distinct_words(texts: pa.Array, uncut: str = TOUCHING_SPACES) -> Words:
+    """Cut texts at their spaces; null counts as empty.  Those that match ``uncut`` stay whole."""
+    texts = texts.fill_null("")
+    whole = pc.match_substring_regex(texts, uncut)
+    split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    first = split.offsets.to_numpy()[:-1].astype(np.int64)
+    words = split.values.dictionary_encode()
+    # What stands before the first space has no space before it.
+    others = pc.if_else(whole, texts, pc.list_element(split, 0)).dictionary_encode()
+    place = words.indices.to_numpy().astype(np.int64)
+    place[first] = others.indices.to_numpy() + np.int64(len(words.dictionary))
+    return Words(words.dictionary.to_pylist(), others.dictionary.to_pylist(), place, first)
+
+
+def sums_by_text(values: np.ndarray, words: Words) -> np.ndarray:
+    """Per text the sum over its strings."""
+    return np.add.reduceat(values[words.place], words.first) if len(words.first) else np.empty(0, np.int64)
+
+
 class WordEncoder:
     """A tokenizer that encodes the distinct words of a batch.
 
@@ -43,50 +74,36 @@ class WordEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes], specials=()):
         self.encode_texts = encode
-        self.token_bytes = token_bytes
+        self.token_bytes = pa.array(token_bytes, pa.large_binary())
         self.lengths = np.array([len(t) for t in token_bytes])
         self.opens_word = np.array([t.startswith(b" ") for t in token_bytes])
         self.uncut = "|".join([TOUCHING_SPACES, *map(re.escape, specials)])
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many belong to each text."""
+        """All ids in a row, and how many belong to each text."""
         found = self.encode_texts(texts)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum())
-        return flat, sizes
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
-    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``_ids``, for words with a space before each of them."""
-        parts = []
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the distinct strings in a row, and how many each has."""
+        parts = [(np.empty(0, np.int32), np.empty(0, np.int64))]
         step = WORDS_A_TEXT * TEXTS_A_CALL
-        for at in range(0, len(words), step):
-            some = words[at : at + step]
+        for at in range(0, len(words.spaced), step):
+            some = words.spaced[at : at + step]
             joined = [" " + " ".join(some[i : i + WORDS_A_TEXT]) for i in range(0, len(some), WORDS_A_TEXT)]
             ids, _ = self._ids(joined)
-            starts = np.flatnonzero(self.opens_word[ids])
-            parts.append((ids, np.diff(starts, append=len(ids))))
-        if not parts:
-            return np.empty(0, np.int32), np.empty(0, np.int64)
-        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.append((ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))))
+        parts.append(self._ids(words.others))
+        ids, sizes = zip(*parts, strict=True)
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has.  Null counts as empty."""
-        texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, self.uncut)
-        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        first_places = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
-        words = split.flatten().dictionary_encode()
-        # What stands before the first space has no space before it.
-        firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).dictionary_encode()
-        ids, sizes = self._word_ids(words.dictionary.to_pylist())
-        first_ids, first_sizes = self._ids(firsts.dictionary.to_pylist())
-        place = words.indices.to_numpy().astype(np.int64)
-        place[first_places] = firsts.indices.to_numpy() + len(sizes)
-        ids, sizes = np.concatenate([ids, first_ids]), np.concatenate([sizes, first_sizes])
+        """The ids of all texts in a row, and how many each text has."""
+        words = distinct_words(texts, self.uncut)
+        ids, sizes = self.encode_words(words)
         starts = np.cumsum(sizes) - sizes
-        sizes = sizes[place]
-        per_text = np.add.reduceat(sizes, first_places) if len(first_places) else np.empty(0, np.int64)
-        return take_ranges(ids, starts[place], sizes), per_text
+        return take_ranges(ids, starts[words.place], sizes[words.place]), sums_by_text(sizes, words)
 
 
 def byte_level_alphabet() -> dict[str, int]:

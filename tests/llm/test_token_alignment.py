@@ -43,8 +43,7 @@ def test_alignment_equals_brute_force(spark):
     texts = [*(t for t in made_up_texts(300) if len(t or "") < 5000), "long " * 800, "<|endoftext|> is text", "naïve Überraschung 漢字 🙂"]
     rows = [(i, t, "x") for i, t in enumerate([*texts, texts[3]])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, N_A string").repartition(3)
-    folder = os.environ["TOKENIZER_DIR"]
-    aligned = token_alignment.align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     want = brute_force(t for _, t, _ in rows)
     links = [[(g[0][-1], g[1][-1]) for g in groups] for _, _, groups, _ in want]
     counts = Counter(pair for doc in links for pair in doc)
@@ -52,14 +51,14 @@ def test_alignment_equals_brute_force(spark):
     for (_, b), n in counts.items():
         best[b] = max(n, best.get(b, 0))
 
-    for row in aligned.collect():
+    for row in token_alignment.align_tokens(docs, *paths).collect():
         a, b, groups, overlapping = want[row.doc_id]
         assert row.first_ids == [i for i, _ in a] and row.second_ids == [i for i, _ in b]
         assert [*zip(row.first_in_group, row.second_in_group, strict=True)] == [(len(x), len(y)) for x, y in groups]
         if overlapping is not None:
             assert [*zip(row.first_overlaps, row.second_overlaps, strict=True)] == overlapping
 
-    for row in token_alignment.summarize_alignment(aligned).collect():
+    for row in token_alignment.summarize_alignment(docs, *paths).collect():
         a, b, groups, _ = want[row.doc_id]
         text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
         own = links[row.doc_id]
@@ -70,7 +69,8 @@ def test_alignment_equals_brute_force(spark):
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string")
-    paths = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    aligned = token_alignment.align_tokens(docs, *paths)
-    assert token_alignment.summarize_alignment(aligned.limit(0)).count() == 0
-    assert {tuple(r)[2:] for r in token_alignment.summarize_alignment(aligned).collect()} == {(0, 0, 0, 0, 0, 0, "")}
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    for align in (token_alignment.summarize_alignment, token_alignment.align_tokens):
+        assert align(docs.limit(0), *paths).count() == 0
+    rows = token_alignment.summarize_alignment(docs, *paths).drop("doc_id").collect()
+    assert [sorted(map(str, r)) for r in rows] == [["", "0", "0", "0", "0", "0", "0"]] * 2

@@ -51,10 +51,12 @@ def distinct_words(texts: pa.Array, uncut: str = TOUCHING_SPACES) -> Words:
     whole = pc.match_substring_regex(texts, uncut)
     split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     first = split.offsets.to_numpy()[:-1].astype(np.int64)
-    words = split.values.dictionary_encode()
-    # What stands before the first space has no space before it.
+    spaced = np.ones(len(split.values), bool)
+    spaced[first] = False  # what stands before the first space has no space before it
+    words = split.values.filter(pa.array(spaced)).dictionary_encode()
     others = pc.if_else(whole, texts, pc.list_element(split, 0)).dictionary_encode()
-    place = words.indices.to_numpy().astype(np.int64)
+    place = np.empty(len(spaced), np.int64)
+    place[spaced] = words.indices.to_numpy()
     place[first] = others.indices.to_numpy() + np.int64(len(words.dictionary))
     return Words(words.dictionary.to_pylist(), others.dictionary.to_pylist(), place, first)
 

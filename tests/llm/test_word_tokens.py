@@ -50,6 +50,16 @@ def test_piece_ids_equal_plain_encoding():
     assert by_text(encoder, [f" {t}" for t in texts]) == [plain.encode(t) for t in texts]
 
 
+def test_many_distinct_words_after_an_empty_beginning():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    plain = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["".join(random.Random(i).choices("abcdeé\n", k=i % 9 + 1)).strip() or "x" for i in range(30_000)]
+    texts = [" ".join(texts[i : i + 7]) for i in range(0, len(texts), 7)]
+    assert by_text(piece_encoder(path), [f" {t}" for t in texts]) == plain.encode(texts)
+
+
 def test_no_texts():
     encoder = byte_level_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert by_text(encoder, []) == [] and by_text(encoder, [None]) == [[]]

@@ -27,7 +27,7 @@ from sheetwise.llm.common import read_table, with_row_columns
 from sheetwise.llm.word_tokens import WordEncoder, byte_level_encoder, distinct_words, piece_encoder, sums_by_text, take_ranges
 from sheetwise.session import materialize
 
-PIECE_BYTES = 4 << 20  # text aligned at once
+PIECE_BYTES = 2 << 20  # text aligned at once
 
 
 def bounds(sizes: np.ndarray) -> np.ndarray:

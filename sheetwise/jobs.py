@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.operators import intervals, manifest
-from sheetwise.plans import analytics, audit, ingest, productivity, quality, reports, upkeep
+from sheetwise.plans import analytics, audit, history, ingest, productivity, quality, reports, upkeep
 from sheetwise.schema import WORKLOG_COLUMNS
 from sheetwise.session import is_complete, store_dir, write_once
 from sheetwise.sources import interchange_csv
@@ -243,6 +243,16 @@ def clean_worklog(spark, folder):
     return ingest.read_worklog(spark, path)
 
 
+def worklog_history(spark, folder):
+    """Every state of the work log, stored once per state of the inputs."""
+    name = f"worklog-history-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    return write_once(history.worklog_history(_tables(spark, folder)), store(spark, folder, name))
+
+
+def fuzzy_reference_matches(spark, folder):
+    return history.fuzzy_reference_matches(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
+
+
 def upload_version_changes(spark, folder):
     return upkeep.upload_version_changes(_tables(spark, folder))
 

@@ -45,7 +45,7 @@ SPAM_NAMES = tuple(
         "cheap-pills.", "*-pills.", "viagra-*", "ads-track.", "ads.", "adserver.",
         "*-loans.", "payday-*", "xxx-*", "*-porn.", "porn-*",
     )
-)
+)
 
 INDEX_TYPE = "array<array<struct<word:string,pattern:string,rule:string,verdict:string,listed:boolean>>>"
 

@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.operators import intervals, manifest
-from sheetwise.plans import analytics, audit, history, ingest, productivity, quality, reports, upkeep
+from sheetwise.plans import (
+    analytics,
+    audit,
+    headers,
+    history,
+    ingest,
+    lookup,
+    productivity,
+    quality,
+    reports,
+    trends,
+    upkeep,
+)
 from sheetwise.schema import WORKLOG_COLUMNS
 from sheetwise.session import is_complete, store_dir, write_once
 from sheetwise.sources import interchange_csv
@@ -28,7 +40,7 @@ from sheetwise.sources.tables import (
     read_export_lines,
     read_withdrawals,
 )
-from sheetwise.streaming import refresh, uploads
+from sheetwise.streaming import live_reports, refresh, uploads
 
 
 def store(spark: SparkSession, folder: str, name: str) -> str:
@@ -225,6 +237,10 @@ def export_drift_by_field(spark, folder):
     return upkeep.export_drift_by_field(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
 
 
+def suggested_header_fields(spark, folder):
+    return headers.suggested_header_fields(_tables(spark, folder))
+
+
 # -- upkeep -----------------------------------------------------------------
 
 
@@ -253,6 +269,15 @@ def fuzzy_reference_matches(spark, folder):
     return history.fuzzy_reference_matches(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
 
 
+def reference_history(spark, folder):
+    """Every logged job of the references on withdrawn uploads."""
+    name = f"worklog-by-reference-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    lookup.store_by_reference(_numbered_worklog(spark, folder), store(spark, folder, name))
+    notices = read_withdrawals(spark, f"{folder.rstrip('/')}/withdrawals.parquet")
+    references = lookup.withdrawn_references(_tables(spark, folder), notices)
+    return lookup.reference_history(spark, store(spark, folder, name), references)
+
+
 def upload_version_changes(spark, folder):
     return upkeep.upload_version_changes(_tables(spark, folder))
 
@@ -405,6 +430,10 @@ def work_sessions(spark, folder):
     return intervals.work_sessions(_worklog(spark, folder))
 
 
+def shared_minutes(spark, folder):
+    return intervals.shared_minutes(_numbered_worklog(spark, folder))
+
+
 def session_gaps_by_owner(spark, folder):
     return intervals.session_gaps_by_owner(_worklog(spark, folder), _tables(spark, folder).workbooks)
 
@@ -424,6 +453,20 @@ def monthly_volume_forecast(spark, folder):
     return analytics.monthly_volume_forecast(_worklog(spark, folder))
 
 
+def volume_change_points(spark, folder):
+    return trends.volume_change_points(_worklog(spark, folder))
+
+
+def period_sketches(spark, folder):
+    """Figures of every span of months, from summaries stored once per state of the inputs."""
+    name = f"period-summaries-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    return trends.period_sketches(_worklog(spark, folder), store(spark, folder, name))
+
+
+def document_sequences(spark, folder):
+    return trends.document_sequences(_worklog(spark, folder))
+
+
 def document_type_clusters(spark, folder):
     return analytics.document_type_clusters(_worklog(spark, folder))
 
@@ -483,13 +526,21 @@ def _stream_store(spark: SparkSession, folder: str, name: str, tables: tuple[str
 def refresh_worklog_stream(spark, folder):
     """Run the refresh stream over the upload records until caught up and
     return the refreshed table."""
-    place = _stream_store(spark, folder, "refreshed_worklog_stream", WORKLOG_INPUTS)
+    place = _stream_store(spark, folder, "refreshed_worklog_by_year", WORKLOG_INPUTS)
     stream = uploads.workbooks_stream(spark, folder)
     query = refresh.start_refresh(stream, lambda session: _tables(session, folder), f"{place}/table", f"{place}/state")
     query.awaitTermination()
     return refresh.read_refreshed(spark, f"{place}/table")
 
 
+def incremental_reports(spark, folder):
+    """Let the published reports follow the upload records until caught up and return them."""
+    place = _stream_store(spark, folder, "incremental_reports", WORKLOG_INPUTS)
+    stream = uploads.workbooks_stream(spark, folder)
+    live_reports.start_reports(stream, lambda session: _tables(session, folder), place).awaitTermination()
+    return live_reports.read_reports(spark, place)
+
+
 def uploads_per_day_stream(spark, folder):
     """Run the per-day upload counts until caught up and return them."""
     place = _stream_store(spark, folder, "uploads_per_day_stream", ("workbooks",))

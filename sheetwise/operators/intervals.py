@@ -65,6 +65,54 @@ def overlap_counts_by_day(worklog: DataFrame) -> DataFrame:
     )
 
 
+def shared_minutes(worklog: DataFrame) -> DataFrame:
+    """Each positive job's minutes, and its share when the jobs open at an instant
+    divide it equally.
+
+    Between two instants of a day the number of open jobs is constant, so the time
+    that falls to one job adds up to a running total per (workbook, day, instant).
+    A job's share is the difference of that total between its end and its start.
+    The shares of a day add up to the length of the union of its jobs.
+    """
+    ends = positive_jobs(worklog).select(
+        "id",
+        *DAY_KEY,
+        F.inline(
+            F.array(
+                F.struct(F.col("inicio").alias("t"), F.lit(1).alias("opens")),
+                F.struct(F.col("termino").alias("t"), F.lit(-1).alias("opens")),
+            )
+        ),
+    )
+    order = Window.partitionBy(*DAY_KEY).orderBy("t")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    slices = ends.groupBy(*DAY_KEY, "t").agg(F.sum("opens").alias("opens")).select(
+        *DAY_KEY,
+        "t",
+        (F.lead("t").over(order) - F.col("t")).alias("_length"),
+        F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_open"),
+    )
+    share = F.when(F.col("_open") > 0, F.col("_length") / F.col("_open"))
+    divided = F.when(F.col("_open") > 1, F.col("_length"))
+    totals = slices.select(
+        *DAY_KEY,
+        "t",
+        F.coalesce(F.sum(share).over(before), F.lit(0.0)).alias("_share"),
+        F.coalesce(F.sum(divided).over(before), F.lit(0)).alias("_divided"),
+    )
+    jobs = ends.join(totals, [*DAY_KEY, "t"]).groupBy("id", *DAY_KEY).agg(
+        *[(-F.sum(F.col("opens") * F.col(c))).alias(c) for c in ("t", "_share", "_divided")]
+    )
+    whole = F.col("t") / 60
+    # A job that never overlaps another keeps its exact length.
+    return jobs.select(
+        "id",
+        *DAY_KEY,
+        whole.alias("minutes"),
+        F.when(F.col("_divided") == 0, whole).otherwise(F.least(F.col("_share") / 60, whole)).alias("shared_minutes"),
+    )
+
+
 def work_sessions(worklog: DataFrame, break_seconds: int = SESSION_BREAK_SECONDS) -> DataFrame:
     """Sessions of each (workbook, day): jobs whose intervals, extended by the
     allowed break, connect.  A break of exactly ``break_seconds`` keeps one

@@ -86,6 +86,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the tables ``path/<number>`` that were written to their end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(status.getPath().getParent().getName()) for status in found or [])
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder and not a single file; raises if it is missing."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

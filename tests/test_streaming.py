@@ -11,6 +11,7 @@ from sheetwise.plans import ingest
 from sheetwise.schema import WORKBOOKS_SCHEMA
 from sheetwise.sources.tables import input_generation, load_tables
 from sheetwise.streaming import refresh, uploads
+from tests.fixtures import source_tables
 
 
 def _stage(workbooks, landing, parts):
@@ -91,9 +92,9 @@ def test_replay_after_a_half_finished_replacement(spark, data_dir, tmp_path):
     apply()
     expected = sorted(map(str, refresh.read_refreshed(spark, table_path).collect()))
     # As if the job had stopped after emptying one bucket.
-    bucket = spark.read.parquet(table_path).first()["path_bucket"]
-    stored = spark.read.parquet(f"{table_path}/path_bucket={bucket}")
-    stored.limit(0).write.mode("overwrite").parquet(f"{table_path}/path_bucket={bucket}")
+    row = spark.read.parquet(table_path).first()
+    bucket = f"{table_path}/ano_planilha={row.ano_planilha}/path_bucket={row.path_bucket}"
+    spark.read.parquet(bucket).limit(0).write.mode("overwrite").parquet(bucket)
     apply()
     assert sorted(map(str, refresh.read_refreshed(spark, table_path).collect())) == expected
 
@@ -113,6 +114,18 @@ def test_file_whose_new_version_has_no_sheets_loses_its_rows(spark, data_dir, tm
     assert left.where(F.col("workbook_id") == one).count() == 0 and left.count() > 0
 
 
+def test_file_that_moves_to_another_year_leaves_the_old_one(spark, tmp_path):
+    tables = source_tables(spark)
+    table_path, state = str(tmp_path / "table"), str(tmp_path / "state")
+    moved = tables.workbooks.where("workbook_id = 2").withColumns(
+        {"workbook_id": F.lit(4).cast("long"), "version": F.lit(3), "year_label": F.lit("2025")}
+    )
+    for number, batch in enumerate([tables.workbooks.where("workbook_id = 2"), moved]):
+        refresh._apply_batch(batch, number, lambda s: tables, table_path, state)
+    assert {r.ano_planilha for r in refresh.read_refreshed(spark, table_path).collect()} == {2025}
+    assert {"ano_planilha=2022", "ano_planilha=2025"} <= set(os.listdir(table_path))
+
+
 def _copy_tables(data_dir, folder):
     os.makedirs(folder)
     for name in ("workbooks", "sheets", "sheet_rows", "export_lines"):

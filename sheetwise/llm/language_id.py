@@ -8,8 +8,6 @@ refers to itself more than to the dictionary, which would blur the difference.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +22,6 @@ LEVEL = 6
 NARROW = 0.01  # lead over the second language, as a share, below which a guess is unsure
 UNDETERMINED = "und"
 
-#: At least one letter: no text without one has a language.
-LETTER = re.compile(r"[^\W\d_]")
-
 #: ASCII signs and digits say nothing about the language.
 SIGNS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalpha())
 
@@ -77,7 +72,7 @@ class CompressionClassifier:
 
     def classify(self, text: str) -> tuple[str, float]:
         """Language and its lead over the second best, as a share of the size."""
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         text = letters_of(text)
         parts = [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]

@@ -191,3 +191,9 @@ def test_results_of_the_document_queries(spark, data_dir):
     assert line_dedup.document_shared_lines(spark, folder).count() == n
     licences = license_scan.document_licenses(spark, folder)
     assert licences.count() == n and licences.where(F.col("score").between(0, 1)).count() == n
+
+
+def test_fractions_and_raised_digits_are_no_letters():
+    classifier = language_id.CompressionClassifier({"en": [b"the house and the garden"], "de": [b"das haus und der garten"]})
+    assert [classifier.classify(text)[0] for text in ("", "½ ² 12 _", "Ⅷ!")] == ["und"] * 3
+    assert classifier.classify("½ the house")[0] == "en"

@@ -228,7 +228,7 @@ def backfill_from_exports(spark, folder):
     """Jobs that only exports hold; they are also added to the completed work log."""
     worklog = _numbered_worklog(spark, folder)
     found = upkeep.missing_jobs(worklog, _exported_jobs(spark, folder))
-    name = f"completed-worklog-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    name = f"worklog-and-exports-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
     upkeep.append_jobs(worklog, found, store(spark, folder, name))
     return found
 

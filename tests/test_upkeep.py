@@ -81,6 +81,13 @@ def test_backfill_takes_each_missing_reference_from_its_latest_export(spark, tmp
         upkeep.append_jobs(worklog, found, path)
         stored = spark.read.parquet(path)
         assert sorted((r.referencia, r.id, r.source) for r in stored.collect()) == [("R-1", 1, None), ("R-8", None, "snapshot_lines")]
+    newer = _exports(spark, (3, 9, 1, "R-8", "CQ", "Inglês"), (3, 9, 2, "R-9", "CQ", "Inglês"))
+    exported = upkeep.exported_jobs({"export_lines": exports.union(newer), "snapshot_lines": snapshots})
+    upkeep.append_jobs(worklog, upkeep.missing_jobs(worklog, exported), path)
+    stored = spark.read.parquet(path).where("source is not null").collect()
+    assert sorted((r.referencia, r.source, r.export_id) for r in stored) == [
+        ("R-8", "export_lines", 3), ("R-9", "export_lines", 3),
+    ]
 
 
 def test_export_drift_compares_with_any_partner(spark):

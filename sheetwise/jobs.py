@@ -21,6 +21,7 @@ from sheetwise.plans import (
     headers,
     history,
     ingest,
+    linkage,
     lookup,
     productivity,
     quality,
@@ -237,6 +238,10 @@ def export_drift_by_field(spark, folder):
     return upkeep.export_drift_by_field(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
 
 
+def linked_export_jobs(spark, folder):
+    return linkage.linked_export_jobs(_numbered_worklog(spark, folder), _exported_jobs(spark, folder))
+
+
 def suggested_header_fields(spark, folder):
     return headers.suggested_header_fields(_tables(spark, folder))
 

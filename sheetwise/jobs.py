@@ -250,11 +250,11 @@ def suggested_header_fields(spark, folder):
 
 
 def apply_withdrawals(spark, folder):
-    """The work log without withdrawn files, stored once per state of the inputs."""
+    """The work log without withdrawn files; a new notice changes the stored years it touches."""
     notices = read_withdrawals(spark, f"{folder.rstrip('/')}/withdrawals.parquet")
     rest = upkeep.without_withdrawn(_worklog(spark, folder), _tables(spark, folder).workbooks, notices)
-    name = f"active-worklog-{ingest.RULES_VERSION}-{input_version(spark, folder, (*WORKLOG_INPUTS, 'withdrawals'))}"
-    return write_once(rest, store(spark, folder, name), ["ano_planilha"])
+    name = f"active-worklog-{ingest.RULES_VERSION}-{input_version(spark, folder)}"
+    return upkeep.store_without_withdrawn(rest, store(spark, folder, name))
 
 
 def clean_worklog(spark, folder):

@@ -41,6 +41,31 @@ def test_withdrawn_files(spark, named, left):
     assert rest.columns == WORKLOG_SCHEMA.names
 
 
+def test_a_notice_rewrites_only_the_years_it_touches(spark, tmp_path):
+    worklog = _worklog(spark, _job(1, workbook_id=1, ano_planilha=2022), *[_job(i, workbook_id=i, ano_planilha=2023) for i in (2, 3)],
+                       _job(4, workbook_id=4), _job(5, workbook_id=5, ano_planilha=None))
+    files = lambda: {f.relative_to(tmp_path).as_posix() for f in tmp_path.rglob("part-*.parquet")}
+    year = lambda names, value: {n for n in names if f"ano_planilha={value}/" in n}
+    ids = lambda *left: worklog.where(worklog.id.isin(*left))
+
+    def stored(rest):
+        found = upkeep.store_without_withdrawn(rest, f"{tmp_path}/table")
+        assert found.columns == WORKLOG_SCHEMA.names
+        assert sorted(map(str, found.collect())) == sorted(map(str, rest.collect()))
+        return files()
+
+    first = stored(worklog)
+    assert stored(worklog) == first
+    second = stored(ids(1, 3, 4))
+    assert all(year(second, y) == year(first, y) != set() for y in (2022, 2024))
+    assert year(second, 2023).isdisjoint(year(first, 2023))
+    # A year that was lost half-way comes back.
+    for name in year(second, 2022):
+        (tmp_path / name).unlink()
+    assert year(stored(ids(1, 3, 4)), 2022)
+    stored(ids())
+
+
 def test_clean_worklog_unifies_spellings_then_drops_repeats(spark):
     blank = {c: None for c in WORKLOG_SCHEMA.names[5:16]} | {"num_docs": 0}
     worklog = _worklog(

@@ -116,6 +116,16 @@ def feature_matrix(rows: DataFrame, features: list[str]) -> tuple[np.ndarray, tu
     return table["toxic"].to_numpy(), (row, place, values.astype(float))
 
 
+def toxic_evidence(toxic: np.ndarray, matrix: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each row has features that stand more often in toxic rows than in clean ones.
+
+    Features of clean texts don't count, so a long text isn't severe for its length.
+    """
+    rows, columns, values = matrix
+    toxic_share = np.bincount(columns, toxic[rows]) / np.maximum(1, np.bincount(columns))
+    return np.bincount(rows, values * (toxic_share > toxic.mean())[columns], len(toxic))
+
+
 def severity_grades(toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Grades for yes/no labels: 0 clean, then 1 or 2 by the amount of evidence.
 
@@ -181,8 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ordi
         return OrdinalModel({}, (50.0,))
     features = telling_features(texts)
     toxic, matrix = feature_matrix(texts, features)
-    marks = np.bincount(matrix[0], matrix[2], len(toxic))
-    return fit_ordinal(matrix, features, severity_grades(toxic, marks))
+    return fit_ordinal(matrix, features, severity_grades(toxic, toxic_evidence(toxic, matrix)))
 
 
 def score_toxicity(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,17 @@ def test_toxic_words_and_their_forms_are_learnt(spark):
     assert toxicity.train(table, labels.where("toxic = 0")).weights == {}
 
 
+def test_severity_counts_toxic_features_only():
+    # Feature 0 stands in toxic rows, feature 1 mostly in clean ones; row 2 is long.
+    toxic = np.array([True, True, True, False, False])
+    cells = [(0, 0, 3.0), (1, 0, 1.0), (2, 0, 1.0), (2, 1, 90.0), (3, 1, 5.0), (4, 1, 2.0)]
+    evidence = toxicity.toxic_evidence(toxic, tuple(np.array(c) for c in zip(*cells, strict=True)))
+    assert evidence.tolist() == [3, 1, 1, 0, 0]
+    assert toxicity.severity_grades(toxic, evidence).tolist() == [2, 1, 1, 0, 0]
+    nothing = tuple(np.array([], t) for t in (int, int, float))
+    assert toxicity.toxic_evidence(toxic, nothing).tolist() == [0] * 5
+
+
 def test_toxic_words_of_a_language_with_few_labels_are_learnt(spark):
     rng = random.Random(3)
     rows = []

@@ -9,6 +9,8 @@ sees one row per upload and period instead of one per job.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,26 +271,38 @@ def dashboard_cube(worklog: DataFrame) -> DataFrame:
     """Figures of the reviewed jobs for every choice of year, month, language and
     document type; ``level`` names the chosen ones.
 
-    Jobs are folded to one row per reference first, so the sixteen levels
-    multiply these rows and not the work log.
+    Sums are folded to one row per combination first.  Distinct references are counted
+    where all rows of a reference lie together, so the sixteen levels multiply rows
+    within a task and not in a shuffle.
     """
-    per_reference = (
-        reviewed(worklog)
-        .withColumn("_seconds", (F.col("termino") - F.col("inicio")).cast("long"))
-        .groupBy(*DASHBOARD_FILTERS, "referencia")
-        .agg(
-            F.count("*").alias("jobs"),
-            F.sum("laudas").alias("laudas"),
-            F.sum("num_docs").alias("docs"),
-            F.count("_seconds").alias("timed_jobs"),
-            F.sum("_seconds").alias("_seconds"),
+    rows = reviewed(worklog).withColumn("_seconds", (F.col("termino") - F.col("inicio")).cast("long"))
+    chosen = [names for n in range(len(DASHBOARD_FILTERS) + 1) for names in combinations(DASHBOARD_FILTERS, n)]
+    blank = {c: F.lit(None).cast(rows.schema[c].dataType) for c in DASHBOARD_FILTERS}
+    levels = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(",".join(names)).alias("level"),
+                    *[(F.col(c) if c in names else blank[c]).alias(c) for c in DASHBOARD_FILTERS],
+                )
+                for names in chosen
+            ]
         )
     )
-    chosen = [F.when(F.grouping(c) == 0, F.lit(c)) for c in DASHBOARD_FILTERS]
-    cube = per_reference.cube(*DASHBOARD_FILTERS).agg(
-        F.concat_ws(",", *chosen).alias("level"),
+    sums = rows.groupBy(*DASHBOARD_FILTERS).agg(
+        F.count("*").alias("jobs"),
+        F.sum("laudas").alias("laudas"),
+        F.sum("num_docs").alias("docs"),
+        F.count("_seconds").alias("timed_jobs"),
+        F.sum("_seconds").alias("_seconds"),
+    )
+    sums = sums.select("jobs", "laudas", "docs", "timed_jobs", "_seconds", levels)
+    references = rows.where("referencia is not null").select(*DASHBOARD_FILTERS, "referencia").distinct()
+    references = references.repartition("referencia").select("referencia", levels).distinct()
+    references = references.groupBy("level", *DASHBOARD_FILTERS).agg(F.count("*").alias("referencias"))
+    cube = sums.unionByName(references, allowMissingColumns=True).groupBy("level", *DASHBOARD_FILTERS).agg(
         F.sum("jobs").alias("jobs"),
-        F.count_distinct("referencia").alias("referencias"),
+        F.coalesce(F.sum("referencias"), F.lit(0)).alias("referencias"),
         F.sum("laudas").cast(SUM_TYPE).alias("total_laudas"),
         F.sum("docs").cast("long").alias("total_docs"),
         F.sum("timed_jobs").alias("timed_jobs"),

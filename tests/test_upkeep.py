@@ -149,6 +149,15 @@ def test_dashboard_cube(spark):
     assert productivity.dashboard_cube(worklog.where("id = 4")).count() == 0
 
 
+def test_dashboard_cube_multiplies_no_rows_before_a_shuffle(spark):
+    same = _worklog(spark, _job(1), _job(2, language=None), _job(3, ref=None), _job(4, ref="R-2", document=None))
+    cube = productivity.dashboard_cube(same)
+    assert "Expand" not in cube._jdf.queryExecution().sparkPlan().toString()
+    references = {(r.level, r.idioma, r.tipo_documento): r.referencias for r in cube.collect()}
+    assert references["", None, None] == 2 and references["idioma", "Inglês", None] == 2
+    assert references["idioma", None, None] == 1 and references["tipo_documento", None, "Contrato"] == 1
+
+
 def test_publish_reports_replaces_and_keeps_order(spark, tmp_path):
     worklog = _worklog(spark, _job(1), _job(2, language="Francês"), _job(3, language="Francês"))
     for log, n in ((worklog, 3), (worklog.where("id > 1"), 2)):

@@ -9,6 +9,8 @@ The rules follow what a spreadsheet reader renders: dates as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ WHITESPACE = (
 )
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it.
+
+    It also keeps long rules out of the generated code around them.  A method of more
+    than 8,000 bytes is never compiled by the JVM, which makes every row slow.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def unicode_trim(col: Column) -> Column:
     """Strip Unicode white space at both ends (plain ``F.trim`` strips spaces
     only); a character-set trim, cheaper than a regular expression."""
@@ -145,6 +156,12 @@ def count_from_trimmed(text: Column) -> Column:
     the int range is that count; any other number (a fraction) is an error.
     ``whole`` tells whether the text was such a whole number.
     """
+    plain = F.struct(text.try_cast("int").alias("num_docs"), F.lit(False).alias("error"), F.lit(True).alias("whole"))
+    # Nearly all cells are short runs of digits, which need none of the other rules.
+    return F.when(text.rlike("^[0-9]{1,9}$"), plain).otherwise(computed_once(text, _count_from_number))
+
+
+def _count_from_number(text: Column) -> Column:
     readable = text.isNotNull() & text.rlike(NUMBER_RE)
     value = text.try_cast("decimal(38,18)")
     # Decided from the digits, as a decimal has only so many places: the digits

@@ -169,3 +169,11 @@ def test_whole_document_counts_are_decided_by_their_digits(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.c.num_docs, r.c.error) for r in df.select(cells.parse_count(F.col("t")).alias("c")).collect()]
     assert got == [(3, False), (3, False), (100, False), (25, False), (0, False)] + [(None, True)] * 3 + [(2, False), (0, False)]
+
+
+def test_the_count_rule_computes_its_text_once(spark):
+    rows = spark.range(1).select(F.col("id").cast("string").alias("cell"))
+    trimmed = cells.unicode_trim(F.col("cell"))
+    count = rows.where(~cells.count_from_trimmed(trimmed)["error"])
+    assert count._jdf.queryExecution().optimizedPlan().toString().count("trim(") <= 3
+    assert count.count() == 1

@@ -59,6 +59,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert len(got) == len(texts) and len(set(want.values())) < len(texts) - 50
 
 
+def test_only_compared_texts_are_shuffled(spark, monkeypatch):
+    ids = [None, -5, 0, 3, 35, 64, 10**12, 10**12 + 1]
+    docs = spark.createDataFrame([(i, "text") for i in ids], "doc_id bigint, text string")
+    marked = spark.createDataFrame([(-5,), (35,), (35,), (10**12,)], "doc_id bigint")
+    assert {r.doc_id for r in ngram_join.marked_rows(docs, marked).collect()} == {-5, 35, 10**12}
+    assert ngram_join.marked_rows(docs, marked.limit(0)).count() == 0
+    monkeypatch.setattr(ngram_join, "MARKS", 32)  # 3 and 35 share a bit
+    assert {3, 35} <= {r.doc_id for r in ngram_join.marked_rows(docs, marked).collect()}
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", 50)
     monkeypatch.setattr(vector_join, "TILE", 8)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm.common import read_table
+from sheetwise.llm.common import MARKS, marked_by, read_table
 from sheetwise.session import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)  # repeated over the sources in order
@@ -113,7 +113,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     result are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
+    texts, words = docs, F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    docs = texts.withColumn("size", words)
     units = docs.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
     units = materialize(units.agg(F.count("*").alias("_rows")), "mix-units")
     sources = units.groupBy("_source").agg(F.sum(F.col("_size") * F.col("_rows")).alias("size"), F.count("*").alias("n")).collect()
@@ -142,15 +143,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
         level += 1
     if not done:
         return docs.withColumns({"source_size": F.lit(0).cast("long"), "target": F.lit(0.0), "copies": F.lit(0).cast("long")})
-    chosen = reduce(DataFrame.unionByName, done).select(
-        "_id", "_source", "_size", (F.floor("_rate") + F.col("_chance")).cast("long").alias("_copies")
-    )
-    same = docs["doc_id"].eqNullSafe(chosen["_id"]) & docs["source"].eqNullSafe(chosen["_source"]) & (docs["size"] == chosen["_size"])
-    totals = plan.select(F.col("_source").alias("_of"), F.col("source_size").alias("_total"), F.col("target").alias("_target"))
-    mixed = docs.join(chosen, same).join(F.broadcast(totals), F.col("_source").eqNullSafe(F.col("_of")))
+    chosen = reduce(DataFrame.unionByName, done).select("_id", "_source", "_size", "_chance")
+    # A row's place in the mix is one bit.  Where all rows with its mark have the same, no join is needed.
+    more, fewer = (marked_by(chosen.where(F.col("_chance") == x), F.xxhash64("_id", "_source"), MARKS)(F.xxhash64("doc_id", "source")) for x in (1, 0))
+    placed = texts.withColumns({"_more": more, "_fewer": fewer})
+    clear = placed.where("_more != _fewer").withColumn("size", words).select(*docs.columns, F.col("_more").cast("double").alias("_chance"))
+    others = placed.where("_more and _fewer").withColumn("size", words).select(docs.columns)
+    same = others["doc_id"].eqNullSafe(chosen["_id"]) & others["source"].eqNullSafe(chosen["_source"]) & (others["size"] == chosen["_size"])
+    others = others.join(chosen, same).select(*docs.columns, "_chance")
+    totals = plan.select(F.col("_source").alias("_of"), F.col("source_size").alias("_total"), F.col("target").alias("_target"), "_rate")
+    mixed = clear.union(others).join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("_of")))
     return mixed.withColumns(
-        {"source_size": F.col("_total"), "target": F.col("_target"), "copies": F.col("_copies")}
-    ).drop("_id", "_source", "_size", "_copies", "_of", "_total", "_target")
+        {"source_size": F.col("_total"), "target": F.col("_target"), "copies": (F.floor("_rate") + F.col("_chance")).cast("long")}
+    ).drop("_chance", "_rate", "_of", "_total", "_target")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

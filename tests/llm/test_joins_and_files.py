@@ -109,6 +109,17 @@ def test_mix_meets_its_targets_and_repeats(spark, monkeypatch):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_is_the_same_when_documents_share_marks(spark, monkeypatch):
+    rows = [(i // 2, "word " * (i % 13), "abc"[i % 3] if i % 7 else None) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    apart = mixing.mix_sources(table)
+    plan = apart._jdf.queryExecution().optimizedPlan().toString()
+    assert "look_up" in plan  # most texts are settled without a join
+    monkeypatch.setattr(mixing, "MARKS", 64)
+    assert sorted(map(str, apart.collect())) == sorted(map(str, mixing.mix_sources(table).collect()))
+    assert apart.count() == len(rows)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 

@@ -3,6 +3,7 @@ that do not depend on partitioning."""
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.plans import ingest, reports
 from sheetwise.schema import WORKLOG_FIELDS
+from sheetwise.session import materialize
 from sheetwise.sources import interchange_csv as csv
 from sheetwise.sources.tables import load_tables
 
@@ -83,3 +85,14 @@ def test_partitioning_changes_nothing(spark, data_dir):
         ))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {b.toString() for b in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(disk.getAllBlocks()) if b.isShuffle()}
+    before = shuffled()
+    table = materialize(spark.range(1000).repartition(5, "id"), "repeated")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions import cells
 from sheetwise.functions.numeric import round_ratio
+from sheetwise.session import writing
 
 
 def _apply(spark, fn, values, dtype="string"):
@@ -177,3 +178,19 @@ def test_the_count_rule_computes_its_text_once(spark):
     count = rows.where(~cells.count_from_trimmed(trimmed)["error"])
     assert count._jdf.queryExecution().optimizedPlan().toString().count("trim(") <= 3
     assert count.count() == 1
+
+
+def test_short_counts_equal_the_full_rule(spark):
+    texts = [None, "", "7", "007", "3.0", "3.000000000", "3.0000000000", "3.5", "3.", ".0", "-2.0", "+4", "1e2", "999999999.0", "9999999999", "dois", "1,5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    full = F.struct(*[F.coalesce(cells._count_from_number(F.col("t"))[c].cast("string"), F.lit("none")) for c in ("num_docs", "error", "whole")])
+    short = F.struct(*[F.coalesce(cells.count_from_trimmed(F.col("t"))[c].cast("string"), F.lit("none")) for c in ("num_docs", "error", "whole")])
+    assert [r.short for r in rows.select(short.alias("short")).collect()] == [r.full for r in rows.select(full.alias("full")).collect()]
+
+
+def test_tables_are_written_by_code_that_the_jvm_compiles(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    with writing(spark):
+        assert int(spark.conf.get(limit)) <= 8000
+    assert spark.conf.get(limit) == before

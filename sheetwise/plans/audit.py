@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sheetwise.functions import cells as C
 from sheetwise.operators import sheets as S
 from sheetwise.schema import HEADER_ALIASES
+from sheetwise.session import materialize
 from sheetwise.sources.tables import SourceTables
 
 
@@ -145,6 +146,8 @@ def invalid_cells_report(tables: SourceTables) -> DataFrame:
         .groupBy("field", "raw_value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    # Written first; else the rules below would be applied to every cell before it is counted.
+    counts = materialize(counts, "cell_texts")
     value = F.col("raw_value")
     fails = (
         F.when(F.col("field") == "data", C.parse_day_first(value).isNull())

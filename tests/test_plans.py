@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise import jobs
-from sheetwise.plans import ingest, reports
+from sheetwise.plans import audit, ingest, reports
 from sheetwise.sources.tables import load_tables
 
 
@@ -57,3 +57,8 @@ def test_stored_year_is_partition_pruned(spark, tables, tmp_path):
     plan = _plan(scan)
     assert "PartitionFilters: [isnotnull(ano_planilha" in plan
     assert "ReadSchema: struct<id:bigint,idioma:string>" in plan
+
+
+def test_invalid_cells_are_counted_before_they_are_parsed(tables):
+    plan = _plan(audit.invalid_cells_report(tables))
+    assert "RLIKE" in plan and "Aggregate" not in plan and "Join" not in plan

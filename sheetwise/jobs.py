@@ -30,7 +30,7 @@ from sheetwise.plans import (
     upkeep,
 )
 from sheetwise.schema import WORKLOG_COLUMNS
-from sheetwise.session import is_complete, store_dir, write_once
+from sheetwise.session import is_complete, materialize, store_dir, write_once
 from sheetwise.sources import interchange_csv
 from sheetwise.sources.tables import (
     WORKLOG_INPUTS,
@@ -177,7 +177,8 @@ def save_worklog_table(spark, folder):
 
 def export_worklog_csv(spark, folder):
     """Write the interchange CSV files and return the (id, line) records."""
-    lines = interchange_csv.export_lines(_numbered_worklog(spark, folder))
+    # Rendered once: sorting samples the records, writes them, and the caller reads them again.
+    lines = materialize(interchange_csv.export_lines(_numbered_worklog(spark, folder)), "export_lines")
     interchange_csv.write_export(lines, store(spark, folder, "worklog_csv"))
     return lines
 

@@ -62,3 +62,8 @@ def test_stored_year_is_partition_pruned(spark, tables, tmp_path):
 def test_invalid_cells_are_counted_before_they_are_parsed(tables):
     plan = _plan(audit.invalid_cells_report(tables))
     assert "RLIKE" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
+def test_exported_records_are_rendered_once(spark, data_dir):
+    plan = _plan(jobs.export_worklog_csv(spark, os.path.join(data_dir, "sf0.001")))
+    assert "date_format" not in plan and "format_string" not in plan

@@ -75,15 +75,17 @@ def quarantined_rows(tables: SourceTables, uploads: DataFrame | None = None) ->
     )
 
 
-def build_worklog(tables: SourceTables, manifest: DataFrame | None = None) -> DataFrame:
+def build_worklog(
+    tables: SourceTables, manifest: DataFrame | None = None, status: DataFrame | None = None
+) -> DataFrame:
     """The work log without ids: rows of the current uploads only.
 
     ``manifest`` is the upload manifest (default: :func:`current_uploads`);
     besides the work-log columns the result carries ``file_path`` and
-    ``owner`` of the upload.
+    ``owner`` of the upload.  ``status`` is the sheet status, if the caller has it.
     """
     manifest = current_uploads(tables.workbooks) if manifest is None else manifest
-    rows = standardized_rows(tables, manifest)
+    rows = standardized_rows(tables, manifest, status)
     return rows.where(~F.col("doc_error")).select(
         *STANDARDIZED_COLUMNS, "file_path", "owner"
     )
@@ -163,7 +165,9 @@ def rebuild_year(
     is overwritten; other years' stored rows stay as they are.
     """
     spark = tables.sheet_rows.sparkSession
-    worklog = build_worklog(tables, manifest)
+    # Counting and rebuilding both need it, and it takes a scan of all cells.
+    status = materialize(S.sheet_status(tables.sheets, tables.sheet_rows), "sheet_status")
+    worklog = build_worklog(tables, manifest, status)
     earlier = worklog.where(F.col("ano_planilha") < year).count()
     year_rows = number_worklog(worklog.where(F.col("ano_planilha") == year), start=earlier)
     # Written into the year's own folder, so that a year without rows is emptied too.

@@ -67,3 +67,11 @@ def test_invalid_cells_are_counted_before_they_are_parsed(tables):
 def test_exported_records_are_rendered_once(spark, data_dir):
     plan = _plan(jobs.export_worklog_csv(spark, os.path.join(data_dir, "sf0.001")))
     assert "date_format" not in plan and "format_string" not in plan
+
+
+def test_a_year_is_rebuilt_with_one_look_at_all_cells(tables, tmp_path, monkeypatch):
+    path, plans, number = str(tmp_path / "worklog"), [], ingest.number_worklog
+    stored = ingest.ingest_workbooks(tables, path).where("ano_planilha = 2024").count()
+    monkeypatch.setattr(ingest, "number_worklog", lambda rows, **more: plans.append(_plan(rows)) or number(rows, **more))
+    assert ingest.rebuild_year(tables, path, 2024).count() == stored > 0
+    assert "has_data" not in plans[0]

@@ -4,11 +4,13 @@ import contextlib
 import io
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sheetwise import jobs
 from sheetwise.plans import audit, ingest, reports
+from sheetwise.session import materialize
 from sheetwise.sources.tables import load_tables
 
 
@@ -75,3 +77,13 @@ def test_a_year_is_rebuilt_with_one_look_at_all_cells(tables, tmp_path, monkeypa
     monkeypatch.setattr(ingest, "number_worklog", lambda rows, **more: plans.append(_plan(rows)) or number(rows, **more))
     assert ingest.rebuild_year(tables, path, 2024).count() == stored > 0
     assert "has_data" not in plans[0]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    found = [r.size for r in materialize(texts.mapInArrow(sizes, "size bigint"), "sizes").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < 12_000_000
